@@ -163,7 +163,8 @@ def all_suspects_cadence(
 def suspect_evidence(history: DataFrame, verdict: DataFrame) -> DataFrame:
     """History rows of reviewers judged suspicious, without vote and taxonomy columns."""
     flagged = verdict.where(F.col("suspicious")).select("reviewer_id")
-    return history.join(flagged, "reviewer_id", "left_semi").drop("helpful", "categories")
+    kept = [c for c in history.columns if c not in ("helpful", "categories")]
+    return history.join(flagged, "reviewer_id", "left_semi").select(*kept)
 
 
 def evidence_breakdown(evidence: DataFrame) -> DataFrame:
