@@ -342,3 +342,193 @@ def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFr
 
 def approx_top_titles(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_titles(facts(spark, root))
+
+
+# Jobs that store their reports. Each writes into a fresh folder under the
+# session's checkpoint root and returns its main report as read back from storage.
+
+
+def _run(spark: SparkSession, name: str) -> str:
+    from revlens.plans.workspace import new_run_folder
+
+    return new_run_folder(spark, name)
+
+
+def category_rating_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.rating_reports(facts(spark, root), _run(spark, "category_rating_reports"), None, *PERIOD)
+    return reports.read_report_json(spark, paths["avg_rating"], jobs.RATING_SCHEMA.format(key="category"))
+
+
+def title_rating_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    out = _run(spark, "title_rating_reports")
+    paths = jobs.rating_reports(facts(spark, root), out, TITLE_CATEGORY, *TITLE_PERIOD)
+    return reports.read_report_json(spark, paths["avg_rating"], jobs.RATING_SCHEMA.format(key="title"))
+
+
+def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.popularity_reports(facts(spark, root), _run(spark, "popularity_reports"), *PERIOD)
+    return reports.read_report_json(spark, paths["sales"], jobs.SALES_SCHEMA)
+
+
+def top_title_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.top_title_reports(facts(spark, root), _run(spark, "top_title_reports"), None, *PERIOD)
+    return reports.read_report_json(spark, paths["top_titles"], "title string, n bigint")
+
+
+def brand_effect_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.brand_effect_reports(facts(spark, root), _run(spark, "brand_effect_reports"), None, *PERIOD)
+    schema = "brand string, year int, n bigint, sales decimal(22,2), avg_price double"
+    return reports.read_report_json(spark, paths["brand_sales"], schema)
+
+
+def brand_count_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.brand_count_reports(facts(spark, root), _run(spark, "brand_count_reports"), None, *PERIOD)
+    schema = "category string, n_branded bigint, avg_price_branded double, n_unbranded bigint, avg_price_unbranded double"
+    return reports.read_report_json(spark, paths["brand_vs_no_brand"], schema)
+
+
+def item_price_tiers(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+
+    f = facts(spark, root)
+    jobs.price_tier_reports(f, _run(spark, "item_price_tiers"), "item")
+    return pricing.price_tiers_by_item(f)
+
+
+def category_price_tiers(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+
+    f = facts(spark, root)
+    jobs.price_tier_reports(f, _run(spark, "category_price_tiers"), "category")
+    return pricing.price_tiers_by_category(f)
+
+
+def featured_reviewer_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.featured_reviewer_reports(facts(spark, root), _run(spark, "featured_reviewer_reports"))
+    schema = (
+        "reviewer_id string, category string, n bigint, spend decimal(22,2), pct_reviews double, pct_spend double"
+    )
+    return reports.read_report_json(spark, paths["most_active"], schema)
+
+
+def category_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+
+    f = facts(spark, root)
+    jobs.correlation_report(f, _run(spark, "category_correlation_job"))
+    return seasonality.category_correlation(seasonality.category_month_matrix(f))
+
+
+def fake_review_detection_job(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.fake_review_detection(facts(spark, root), _run(spark, "fake_review_detection_job"), *PERIOD)
+    return reports.read_report_json(spark, paths["verdict"], jobs.VERDICT_SCHEMA)
+
+
+def ingest_ratings_job(spark: SparkSession, root: str) -> DataFrame:
+    from revlens import schemas
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    path = jobs.ingest_ratings_job(tables.review_ratings(spark, root), f"{_run(spark, 'ingest_ratings_job')}/ratings")
+    return reports.read_report_csv(spark, path, schemas.RATINGS)
+
+
+def ingest_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    from revlens import schemas
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    out = _run(spark, "ingest_reviews_job")
+    paths = jobs.ingest_reviews_job(tables.review_texts(spark, root), f"{out}/reviews", f"{out}/quarantine")
+    return reports.read_report_json(spark, paths["reviews"], schemas.REVIEWS)
+
+
+def store_review_facts(spark: SparkSession, root: str) -> DataFrame:
+    from revlens import schemas
+    from revlens.plans import jobs
+
+    path = jobs.store_facts(facts(spark, root), f"{_run(spark, 'build_review_facts')}/facts")
+    return spark.read.schema(schemas.FACTS).parquet(path)
+
+
+def report_json_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    report = ratings.rating_by_category(facts(spark, root))
+    path = reports.write_report_json(report, reports.report_folder(_run(spark, "report_json_roundtrip"), "avg_rating"))
+    return reports.read_report_json(spark, path, jobs.RATING_SCHEMA.format(key="category"))
+
+
+def report_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.sources import reports
+
+    report = brands.brand_sales(facts(spark, root))
+    path = reports.write_report_csv(report, reports.report_folder(_run(spark, "report_csv_roundtrip"), "brand_sales"))
+    schema = "brand string, year int, n bigint, sales decimal(22,2), avg_price double"
+    return reports.read_report_csv(spark, path, schema)
+
+
+def nightly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    paths = jobs.nightly_report_refresh(
+        spark,
+        tables.review_texts(spark, root),
+        tables.review_ratings(spark, root),
+        tables.product_meta(spark, root),
+        _run(spark, "nightly_report_refresh"),
+        *PERIOD,
+    )
+    return reports.read_report_json(spark, paths["popularity.sales"], jobs.SALES_SCHEMA)
+
+
+# Graph, model and scoring analyses
+
+
+def suspect_ring_components(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators import rings
+
+    return rings.suspect_rings(facts(spark, root), *PERIOD)
+
+
+def fake_reviewer_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.operators import scoring
+
+    return scoring.fake_reviewer_scores(facts(spark, root))
+
+
+def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out ratings with the prediction of a model fitted on the other four fifths."""
+    from revlens.operators import recommend
+
+    matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
+    indexed, _, _ = recommend.with_ids(matrix)
+    train, test = recommend.held_out_split(indexed)
+    model = recommend.fit_factors(train)
+    return recommend.predict(model, test)

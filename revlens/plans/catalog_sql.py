@@ -412,5 +412,5 @@ SELECT brand, CAST(year(review_date) AS INTEGER) AS year, count(*) AS n, CAST(su
        CAST(sum(price) AS DOUBLE) / count(*) AS avg_price
 FROM facts GROUP BY 1, 2"""
 
-UNSCOPED_POPULARITY_REPORT = FACTS_PRELUDE + """
-SELECT category, count(*) AS n, CAST(sum(price) AS DOUBLE) AS sales FROM facts GROUP BY category"""
+POPULARITY_REPORT_AS_DOUBLE = FACTS_PRELUDE + """
+SELECT category, count(*) AS n, CAST(sum(price) AS DOUBLE) AS sales FROM scoped GROUP BY category"""
