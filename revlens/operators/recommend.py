@@ -46,35 +46,60 @@ def with_ids(matrix: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return matrix.join(users, "reviewer_id").join(items, "item_id"), users, items
 
 
-def fit_factors(indexed: DataFrame, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 11) -> ALSModel:
+class FactorModel:
+    """ALS factors fitted to ratings centred on their mean; predictions add the mean back.
+
+    A pair the factors cannot explain (an unseen reviewer or item) falls back to the
+    mean, so the model never predicts worse than the mean for lack of data.
+    """
+
+    def __init__(self, als_model: ALSModel, mean_rating: float):
+        self.als = als_model
+        self.mean = mean_rating
+
+
+def fit_factors(indexed: DataFrame, rank: int = 10, reg: float = 1.0, iterations: int = 10, seed: int = 11) -> FactorModel:
+    mean_rating = indexed.agg(F.avg("rating")).first()[0]
     als = ALS(
         userCol="user",
         itemCol="item",
-        ratingCol="rating",
+        ratingCol="residual",
         rank=rank,
         regParam=reg,
         maxIter=iterations,
         seed=seed,
-        coldStartStrategy="drop",
+        coldStartStrategy="nan",
         checkpointInterval=5,
     )
     checkpoint_root(indexed.sparkSession)
-    return als.fit(indexed)
+    centred = indexed.withColumn("residual", F.col("rating") - F.lit(mean_rating))
+    return FactorModel(als.fit(centred), mean_rating)
+
 
+def predict(model: FactorModel, indexed: DataFrame) -> DataFrame:
+    """Predicted ratings for (reviewer, item) pairs."""
+    raw = F.nanvl(F.col("prediction").cast("double"), F.lit(None).cast("double"))
+    return model.als.transform(indexed).select(
+        "reviewer_id", "item_id", "rating", (F.lit(model.mean) + F.coalesce(raw, F.lit(0.0))).alias("prediction")
+    )
 
-def predict(model: ALSModel, indexed: DataFrame) -> DataFrame:
-    """Predicted ratings for (reviewer, item) pairs known to the model."""
-    return model.transform(indexed).select("reviewer_id", "item_id", "rating", F.col("prediction").cast("double"))
 
+def recommend(model: FactorModel, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-predicted items per reviewer, with their predicted rating.
 
-def recommend(model: ALSModel, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-predicted items per reviewer, with their predicted rating."""
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    The mean is the same for every pair, so ranking by the factors alone is exact.
+    """
+    recs = model.als.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
     return (
-        recs.select("user", (F.col("pos") + 1).alias("rank"), F.col("rec.item").alias("item"), F.col("rec.rating").alias("predicted_rating"))
+        recs.select(
+            "user",
+            (F.col("pos") + 1).alias("rank"),
+            F.col("rec.item").alias("item"),
+            (F.lit(model.mean) + F.col("rec.rating").cast("double")).alias("predicted_rating"),
+        )
         .join(users, "user")
         .join(items, "item")
-        .select("reviewer_id", "item_id", "rank", F.col("predicted_rating").cast("double"))
+        .select("reviewer_id", "item_id", "rank", "predicted_rating")
     )
 
 
