@@ -532,3 +532,12 @@ def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
     train, test = recommend.held_out_split(indexed)
     model = recommend.fit_factors(train)
     return recommend.predict(model, test)
+
+
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-predicted items per reviewer from factors fitted to all ratings."""
+    from revlens.operators import recommend
+
+    matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
+    indexed, users, items = recommend.with_ids(matrix)
+    return recommend.recommend(recommend.fit_factors(indexed), users, items, k=10)

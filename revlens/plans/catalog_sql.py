@@ -394,6 +394,13 @@ SELECT category, review_date, count(*) AS n FROM (
 WHERE category IS NOT NULL AND epoch(landed_at) <= (floor(unixReviewTime / 86400) + 8) * 86400
 GROUP BY category, review_date"""
 
+STREAMING_LATE_LINE_COUNTS = f"""
+SELECT category, review_date, count(*) AS late FROM (
+  SELECT {REVIEW_CATEGORY} AS category, {REVIEW_DAY} AS review_date, unixReviewTime, landed_at
+  FROM review_texts WHERE unixReviewTime IS NOT NULL)
+WHERE category IS NOT NULL AND epoch(landed_at) > (floor(unixReviewTime / 86400) + 8) * 86400
+GROUP BY category, review_date"""
+
 STREAMING_FIVE_STAR_WATCH = f"""
 SELECT reviewerID AS reviewer_id, count(overall) AS n, count(*) FILTER (WHERE overall = 5.0) AS n_five,
        100.0::DOUBLE * count(*) FILTER (WHERE overall = 5.0) / count(overall) AS pct_five

@@ -122,7 +122,7 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 def read_late_counts(spark: SparkSession, out: str) -> DataFrame:
     """Late lines per (category, day), kept apart from the counts."""
     totals = _partials(spark, out).groupBy("category", "review_date").agg(F.sum("late").alias("late"))
-    return totals.where(F.col("late") > 0)
+    return totals.where(F.col("late") > 0).select("category", "review_date", F.col("late").cast("bigint"))
 
 
 def read_five_star_watch(spark: SparkSession, out: str) -> DataFrame:
