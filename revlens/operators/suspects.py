@@ -54,39 +54,73 @@ def candidate_reviews(
     return dated_facts(facts, start, end).join(cands, "reviewer_id", "left_semi")
 
 
+def summary_openings(facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10) -> DataFrame:
+    """Per (reviewer, opening of the summary): rows, rated rows and five-star rows.
+
+    The profile, the candidates, the dominant opening and the prime suspect all
+    follow from this one aggregate, so the chain needs a single pass over facts.
+    A NULL summary gives a NULL opening, which counts for the profile only.
+    """
+    return dated_facts(facts, start, end).groupBy("reviewer_id", C.summary_prefix("summary", length).alias("prefix")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("rating").alias("rated"),
+        F.count_if(F.col("rating") == F.lit(FIVE_STARS)).alias("fives"),
+    )
+
+
+def profile_of(openings: DataFrame) -> DataFrame:
+    """``five_star_profile`` from the per-opening counts."""
+    agg = openings.groupBy("reviewer_id").agg(F.sum("rated").alias("n"), F.sum("fives").alias("n_five"))
+    return agg.where(F.col("n_five") > 0).select("reviewer_id", "n", "n_five", C.pct("n_five", "n").alias("pct_five"))
+
+
+def dominant_prefix_of(openings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One row: the opening candidates use most (ties to the smallest) and its count."""
+    used = openings.where(F.col("prefix").isNotNull()).join(candidates.select("reviewer_id"), "reviewer_id", "left_semi")
+    counts = used.groupBy("prefix").agg(F.sum("rows").alias("n"))
+    return ranked_slice(counts, [F.col("n").desc(), F.col("prefix").asc()], 1)
+
+
+def prime_of(openings: DataFrame, candidates: DataFrame, dominant: DataFrame) -> DataFrame:
+    """One row: the candidate with most rows opening with the dominant opening."""
+    used = openings.join(candidates.select("reviewer_id"), "reviewer_id", "left_semi")
+    hits = used.join(F.broadcast(dominant.select("prefix")), "prefix").select(
+        "reviewer_id", "prefix", F.col("rows").alias("n")
+    )
+    return ranked_slice(hits, [F.col("n").desc(), F.col("reviewer_id").asc()], 1).select("reviewer_id", "prefix", "n")
+
+
 def dominant_summary_prefix(
-    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, **thresholds
+    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, openings: DataFrame | None = None, **thresholds
 ) -> DataFrame:
     """One row: the commonest first ``length`` characters of candidates' summaries and its count.
 
     NULL summaries are ignored; ties go to the smallest prefix. No row when nobody qualifies.
     """
-    rows = candidate_reviews(facts, start, end, **thresholds).where(F.col("summary").isNotNull())
-    counts = rows.groupBy(C.summary_prefix("summary", length).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
-    return ranked_slice(counts, [F.col("n").desc(), F.col("prefix").asc()], 1)
+    o = openings if openings is not None else summary_openings(facts, start, end, length)
+    return dominant_prefix_of(o, suspect_candidates(profile_of(o), **thresholds))
 
 
 def prime_suspect(
-    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, **thresholds
+    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, openings: DataFrame | None = None, **thresholds
 ) -> DataFrame:
     """One row: the candidate with the most summaries opening with the dominant prefix."""
-    rows = candidate_reviews(facts, start, end, **thresholds).select(
-        "reviewer_id", C.summary_prefix("summary", length).alias("prefix")
-    )
-    prefix = F.broadcast(dominant_summary_prefix(facts, start, end, length, **thresholds).select("prefix"))
-    counts = rows.join(prefix, "prefix").groupBy("reviewer_id", "prefix").agg(F.count(F.lit(1)).alias("n"))
-    return ranked_slice(counts, [F.col("n").desc(), F.col("reviewer_id").asc()], 1)
+    o = openings if openings is not None else summary_openings(facts, start, end, length)
+    candidates = suspect_candidates(profile_of(o), **thresholds)
+    return prime_of(o, candidates, dominant_prefix_of(o, candidates))
 
 
 def reviews_of(facts: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Fact rows of the given reviewers (a DataFrame with ``reviewer_id``), oldest first."""
+    """Fact rows of the given reviewers (a DataFrame with ``reviewer_id``)."""
     return facts.join(reviewers.select("reviewer_id"), "reviewer_id", "left_semi").select(*schemas.FACT_COLUMNS)
 
 
-def suspect_history(facts: DataFrame, start: DateLike = None, end: DateLike = None, **options) -> DataFrame:
+def suspect_history(
+    facts: DataFrame, start: DateLike = None, end: DateLike = None, suspect: DataFrame | None = None, **options
+) -> DataFrame:
     """All dated reviews of the prime suspect in the range, oldest first; empty without one."""
-    suspect = F.broadcast(prime_suspect(facts, start, end, **options).select("reviewer_id"))
-    return reviews_of(dated_facts(facts, start, end), suspect).orderBy("review_date")
+    chosen = suspect if suspect is not None else prime_suspect(facts, start, end, **options)
+    return reviews_of(dated_facts(facts, start, end), F.broadcast(chosen.select("reviewer_id"))).orderBy("review_date")
 
 
 def category_focus(history: DataFrame) -> DataFrame:
@@ -112,16 +146,41 @@ def _review_days(history: DataFrame) -> DataFrame:
     return per_day.withColumn("_prev_day", F.lag("review_date").over(w))
 
 
-def review_intervals(history: DataFrame) -> DataFrame:
+# Reviews of one reviewer on one day beyond which the rows of that day are
+# regenerated in chunks spread over many tasks instead of in one task.
+ROWS_PER_CHUNK = 1_000_000
+
+
+def _copies_of_days(days: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """One row per review again, numbered 1..copies within its (reviewer, day).
+
+    Ordinary days expand in place. Days with more than ``rows_per_chunk`` reviews
+    are cut into chunks that a shuffle of the small chunk rows spreads over tasks
+    before each chunk expands, so a hot reviewer-day never lands in one task.
+    """
+    cols = ["reviewer_id", "review_date", "_prev_day"]
+    small = days.where(F.col("_copies") <= rows_per_chunk).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
+    )
+    chunks = days.where(F.col("_copies") > rows_per_chunk).select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / rows_per_chunk))).alias("_chunk")
+    )
+    first = F.col("_chunk") * rows_per_chunk + 1
+    last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * rows_per_chunk)
+    big = chunks.repartition("reviewer_id", "review_date", "_chunk").select(
+        *cols, F.explode(F.sequence(first, last)).alias("_copy")
+    )
+    return small.unionByName(big)
+
+
+def review_intervals(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:
     """Per review: the previous review's date and the whole days since it (0 for the first).
 
     Reviews on one day follow each other with a gap of 0, so only the first review
     of a day reaches back to the previous active day; which same-day row that is
     does not change the bag of rows.
     """
-    days = _review_days(history)
-    copy = F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    rows = days.select("reviewer_id", "review_date", "_prev_day", copy)
+    rows = _copies_of_days(_review_days(history), rows_per_chunk)
     first = F.col("_copy") == 1
     return rows.select(
         "reviewer_id",

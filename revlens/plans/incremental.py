@@ -46,12 +46,12 @@ def append_new_lines(spark: SparkSession, review_lines: DataFrame, product_lines
     when nothing new has landed.
     """
     mark = stored_mark(spark, facts_root)
-    stamp = F.unix_micros(F.col("landed_at"))
-    fresh = review_lines if mark is None else review_lines.where(stamp > F.lit(mark))
-    until = fresh.agg(F.max(stamp)).first()[0]
+    # Comparing the stored column with a timestamp literal lets the Parquet scan skip old row groups.
+    fresh = review_lines if mark is None else review_lines.where(F.col("landed_at") > F.lit(from_micros(mark)))
+    until = fresh.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     if until is None:
         return None
-    batch = fresh.where(stamp <= F.lit(until))
+    batch = fresh.where(F.col("landed_at") <= F.lit(from_micros(until)))
     facts = ingest.build_facts(ingest.reviews_from_lines(batch), ingest.products_from_lines(product_lines))
     facts.write.mode("overwrite").parquet(f"{facts_root.rstrip('/')}/{MARK_COLUMN}={until}")
     return until
@@ -87,8 +87,8 @@ def read_products(spark: SparkSession, table_root: str, version: int | None = No
     return spark.read.schema(schemas.PRODUCTS).parquet(f"{table_root.rstrip('/')}/{VERSION_COLUMN}={v}")
 
 
-def micros(ts: dt.datetime) -> int:
-    """Epoch microseconds of an aware or UTC-naive timestamp."""
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    return int(ts.timestamp() * 1_000_000)
+def from_micros(value: int) -> dt.datetime:
+    """UTC timestamp of epoch microseconds."""
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=value)
+
+

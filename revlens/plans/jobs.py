@@ -17,6 +17,7 @@ from revlens import schemas
 from revlens.functions import columns as C
 from revlens.operators import brands, ingest, popularity, pricing, reviewers, scope, seasonality, suspects
 from revlens.operators.measures import by_n_then_key
+from revlens.plans.workspace import checkpoint_root
 from revlens.sources import reports as io
 
 RATING_SCHEMA = "{key} string, n bigint, avg_rating double"
@@ -176,7 +177,13 @@ def fake_review_detection(facts: DataFrame, out_root: str, start=None, end=None,
     The verdict (at most one row) decides whether evidence is written; with no
     prime suspect every output is empty and nothing fails.
     """
-    history_df = suspects.suspect_history(facts, start, end, **options)
+    checkpoint_root(facts.sparkSession)
+    # One pass over facts yields every reviewer's counts per summary opening; the
+    # checkpoint stores it in the shared folder, so the candidate, opening and
+    # suspect picks read it instead of scanning facts again.
+    openings = suspects.summary_openings(facts, start, end).checkpoint()
+    suspect = suspects.prime_suspect(facts, start, end, openings=openings, **options)
+    history_df = suspects.suspect_history(facts, start, end, suspect=suspect)
     with _Persisted(history_df) as history:
         paths = {
             "intervals": io.write_report_json(

@@ -270,3 +270,15 @@ def test_evidence_breakdown_counts_sum_per_dimension(spark):
         per_dim[r.dimension] = per_dim.get(r.dimension, 0) + r.n
     assert per_dim == {"day": 2, "category": 2, "brand": 2}
     assert ("R", "brand", "", 1) in [tuple(r) for r in rows]
+
+
+def test_hot_reviewer_day_is_regenerated_in_chunks(spark):
+    # Made-up reviewer with seven reviews on one day and two on the next.
+    rows = [("i", "R", 5.0, D(2010, 1, 1), "C", "t", 1, "b")] * 7 + [("i", "R", 5.0, D(2010, 1, 3), "C", "t", 1, "b")] * 2
+    f = facts_of(spark, rows)
+    chunked = suspects.review_intervals(f, rows_per_chunk=3).collect()
+    plain = suspects.review_intervals(f).collect()
+    from collections import Counter
+
+    assert Counter(map(tuple, chunked)) == Counter(map(tuple, plain))
+    assert sorted(r.gap_days for r in chunked) == [0] * 8 + [2]
