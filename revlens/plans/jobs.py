@@ -277,10 +277,9 @@ def nightly_report_refresh(
     """
     paths: dict[str, str] = {"ratings": ingest_ratings_job(rating_lines, f"{out_root}/ratings")}
     paths.update(ingest_reviews_job(review_lines, f"{out_root}/reviews", f"{out_root}/quarantine"))
-    reviews = io.read_report_json(spark, paths["reviews"], schemas.REVIEWS)
-    paths["facts"] = store_facts(
-        ingest.build_facts(reviews, ingest.products_from_lines(product_lines)), f"{out_root}/facts"
-    )
+    # Facts come from the landed columnar lines rather than from re-parsing the
+    # JSON just written; both hold the same categorised rows.
+    paths["facts"] = store_facts(ingest.facts_from_lines(review_lines, product_lines), f"{out_root}/facts")
     facts = spark.read.schema(schemas.FACTS).parquet(paths["facts"])
     reports = f"{out_root}/reports"
     paths.update({f"rating.{k}": v for k, v in rating_reports(facts, reports, None, start, end).items()})
