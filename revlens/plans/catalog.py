@@ -10,6 +10,7 @@ session's checkpoint root and return the main report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import brands, ingest, popularity, pricing, ratings, reviewers, scope, seasonality, suspects
 from revlens.operators import approx
@@ -120,8 +121,6 @@ def title_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_page(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
     from revlens.operators.drilldown import report_page as page
 
     report = rating_by_category_year_month(spark, root)
@@ -283,16 +282,29 @@ def suspect_candidates(spark: SparkSession, root: str) -> DataFrame:
     return suspects.suspect_candidates(five_star_profile(spark, root))
 
 
+def _openings(spark: SparkSession, root: str, f: DataFrame) -> DataFrame:
+    """Per-opening counts of the period, checkpointed so the chain's picks read them once."""
+    from revlens.plans.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    return suspects.summary_openings(f, *PERIOD).checkpoint()
+
+
 def dominant_summary_prefix(spark: SparkSession, root: str) -> DataFrame:
-    return suspects.dominant_summary_prefix(facts(spark, root), *PERIOD)
+    f = facts(spark, root)
+    return suspects.dominant_summary_prefix(f, *PERIOD, openings=_openings(spark, root, f))
 
 
 def prime_suspect(spark: SparkSession, root: str) -> DataFrame:
-    return suspects.prime_suspect(facts(spark, root), *PERIOD)
+    f = facts(spark, root)
+    return suspects.prime_suspect(f, *PERIOD, openings=_openings(spark, root, f))
 
 
 def suspect_history(spark: SparkSession, root: str) -> DataFrame:
-    return suspects.suspect_history(facts(spark, root), *PERIOD)
+    """The prime suspect's reviews, checkpointed: every later step of the chain reads them."""
+    f = facts(spark, root)
+    suspect = suspects.prime_suspect(f, *PERIOD, openings=_openings(spark, root, f))
+    return suspects.suspect_history(f, *PERIOD, suspect=suspect).checkpoint()
 
 
 def category_focus(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +338,8 @@ def all_suspects_cadence(spark: SparkSession, root: str) -> DataFrame:
 
 def prime_suspect_share(spark: SparkSession, root: str) -> DataFrame:
     f = facts(spark, root)
-    return reviewers.reviewer_category_share(f, suspects.prime_suspect(f, *PERIOD))
+    suspect = suspects.prime_suspect(f, *PERIOD, openings=_openings(spark, root, f))
+    return reviewers.reviewer_category_share(f, F.broadcast(suspect.select("reviewer_id")))
 
 
 # Approximate answers at scale
