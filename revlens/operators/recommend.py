@@ -84,12 +84,15 @@ def predict(model: FactorModel, indexed: DataFrame) -> DataFrame:
     )
 
 
-def recommend(model: FactorModel, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` best-predicted items per reviewer, with their predicted rating.
+def recommend(model: FactorModel, reviewers: DataFrame, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-predicted items for each of the given reviewers, with their predicted rating.
 
+    Every given reviewer is scored against every item, so the work grows with the
+    number of reviewers asked for; ask for the reviewers a page or a mailing needs.
     The mean is the same for every pair, so ranking by the factors alone is exact.
     """
-    recs = model.als.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
+    wanted = users.join(reviewers.select("reviewer_id"), "reviewer_id", "left_semi")
+    recs = model.als.recommendForUserSubset(wanted, k).select("user", F.posexplode("recommendations").alias("pos", "rec"))
     return (
         recs.select(
             "user",

@@ -260,7 +260,11 @@ def category_month_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return seasonality.category_correlation(category_month_matrix(spark, root))
+    """Pair correlations from the month matrix, checkpointed once: both sides of the
+    pairing and the matrix export read the same small table."""
+    from revlens.plans import jobs
+
+    return jobs.correlation_pairs(facts(spark, root))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -448,9 +452,9 @@ def featured_reviewer_reports(spark: SparkSession, root: str) -> DataFrame:
 def category_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
 
-    f = facts(spark, root)
-    jobs.correlation_report(f, _run(spark, "category_correlation_job"))
-    return seasonality.category_correlation(seasonality.category_month_matrix(f))
+    pairs = jobs.correlation_pairs(facts(spark, root))
+    jobs.write_correlation_matrix(pairs, _run(spark, "category_correlation_job"))
+    return pairs
 
 
 def fake_review_detection_job(spark: SparkSession, root: str) -> DataFrame:
@@ -540,17 +544,11 @@ def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
     """Held-out ratings with the prediction of a model fitted on the other four fifths."""
     from revlens.operators import recommend
 
+    from revlens.plans.workspace import checkpoint_root
+
+    checkpoint_root(spark)
     matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
-    indexed, _, _ = recommend.with_ids(matrix)
+    indexed = recommend.with_ids(matrix)[0].checkpoint()
     train, test = recommend.held_out_split(indexed)
     model = recommend.fit_factors(train)
     return recommend.predict(model, test)
-
-
-def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """The ten best-predicted items per reviewer from factors fitted to all ratings."""
-    from revlens.operators import recommend
-
-    matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
-    indexed, users, items = recommend.with_ids(matrix)
-    return recommend.recommend(recommend.fit_factors(indexed), users, items, k=10)

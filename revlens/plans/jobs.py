@@ -163,12 +163,25 @@ def featured_reviewer_reports(facts: DataFrame, out_root: str) -> dict[str, str]
     }
 
 
+def correlation_pairs(facts: DataFrame) -> DataFrame:
+    """Pair correlations of the seasonal counts, checkpointed to the shared folder.
+
+    The month matrix has at most 12 rows per category; checkpointing it lets the
+    pairing read it twice without scanning facts twice.
+    """
+    checkpoint_root(facts.sparkSession)
+    matrix = seasonality.category_month_matrix(facts).checkpoint()
+    return seasonality.category_correlation(matrix).checkpoint()
+
+
+def write_correlation_matrix(pairs: DataFrame, out_root: str) -> dict[str, str]:
+    """The labelled square correlation matrix as one CSV file with a header row."""
+    matrix = seasonality.correlation_matrix(pairs).coalesce(1)
+    return {"correlation": io.write_report_csv(matrix, f"{out_root}/category_correlation", header=True)}
+
+
 def correlation_report(facts: DataFrame, out_root: str) -> dict[str, str]:
-    """The labelled square correlation matrix as CSV with a header row."""
-    pairs = seasonality.category_correlation(seasonality.category_month_matrix(facts))
-    with _Persisted(pairs) as p:
-        matrix = seasonality.correlation_matrix(p).coalesce(1)
-        return {"correlation": io.write_report_csv(matrix, f"{out_root}/category_correlation", header=True)}
+    return write_correlation_matrix(correlation_pairs(facts), out_root)
 
 
 def fake_review_detection(facts: DataFrame, out_root: str, start=None, end=None, **options) -> dict[str, str]:

@@ -132,5 +132,7 @@ def test_factorization_is_no_worse_than_mean_on_held_out(spark, sf001):
     # The landed ratings hold no reviewer-item structure beyond their mean, so
     # the factors must at least not predict worse than the mean.
     assert rows and rmse <= base * 1.01
-    recs = recommend.recommend(model, users, items, k=3)
+    some = users.orderBy("reviewer_id").limit(5)
+    recs = recommend.recommend(model, some, users, items, k=3)
+    assert recs.select("reviewer_id").distinct().count() == 5
     assert recs.groupBy("reviewer_id").count().agg(F.max("count")).first()[0] <= 3
