@@ -1,9 +1,13 @@
 """Cleaning of landed lines into ratings, reviews, products and the fact table.
 
-Each step is a narrow projection or filter except ``build_facts`` (one equi-join on
-``item_id``) and the de-duplication helpers (one aggregation each). Joins are left
-to the planner: the product side is broadcast only when Spark measures it below its
-broadcast threshold, and adaptive execution splits the partition of a hot item.
+Each step is a narrow projection or filter except the fact builds (one equi-join
+on ``item_id``) and the de-duplication helpers (one aggregation each).
+
+``build_facts`` leaves the join to the planner: the product side is broadcast only
+when Spark measures it below its broadcast threshold, otherwise adaptive execution
+may split a skewed partition. ``build_facts_spread``, used where facts are stored
+for all later analyses, does not depend on that: it finds the hot items from
+pre-aggregated counts and spreads their reviews over many join tasks itself.
 """
 
 from __future__ import annotations
@@ -88,6 +92,47 @@ def build_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return r.join(p, "item_id", "inner").select(*schemas.FACT_COLUMNS)
 
 
+# An item is hot when it holds more than this share of all reviews; at most
+# 1 / share items can be hot, which bounds the broadcast list of hot items.
+HOT_ITEM_SHARE = 0.001
+# Reviews of a hot item that one join task handles.
+ROWS_PER_TASK = 2_000_000
+
+
+def build_facts_spread(
+    reviews: DataFrame, products: DataFrame, hot_share: float = HOT_ITEM_SHARE, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """``build_facts`` with the reviews of hot items spread over many join tasks.
+
+    Review counts per item are pre-aggregated; an item above ``hot_share`` of all
+    reviews gets ``ceil(count / rows_per_task)`` buckets. Its reviews are dealt
+    round-robin into the buckets and its product rows are copied once per bucket,
+    so no task joins more than about ``rows_per_task`` reviews of one item, even
+    when all of them are identical copies. Other items take the ordinary join.
+    """
+    r = reviews.select(
+        "item_id", "reviewer_id", "reviewer_name", "helpful", "rating", "summary", "review_date", "category"
+    )
+    p = products.select("item_id", "title", "price", "brand", "categories")
+    counts = r.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
+    hot = F.broadcast(
+        counts.where(F.col("_n") > total * F.lit(hot_share)).select(
+            "item_id", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_buckets")
+        )
+    )
+    # The bucket comes from the row's position, which a re-run over the same input reproduces.
+    hot_reviews = r.join(hot, "item_id").withColumn(
+        "_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_buckets").cast("bigint")).cast("int")
+    )
+    hot_products = p.join(hot, "item_id").withColumn(
+        "_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    )
+    spread = hot_reviews.join(hot_products.drop("_buckets"), ["item_id", "_bucket"])
+    rest = r.join(hot, "item_id", "left_anti").join(p, "item_id")
+    return spread.select(*schemas.FACT_COLUMNS).unionByName(rest.select(*schemas.FACT_COLUMNS))
+
+
 def facts_from_lines(review_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
     """``build_facts`` straight from landed review and product lines."""
     return build_facts(reviews_from_lines(review_lines), products_from_lines(product_lines))

@@ -488,7 +488,11 @@ def store_review_facts(spark: SparkSession, root: str) -> DataFrame:
     from revlens import schemas
     from revlens.plans import jobs
 
-    path = jobs.store_facts(facts(spark, root), f"{_run(spark, 'build_review_facts')}/facts")
+    lines = tables.review_texts(spark, root)
+    spread = ingest.build_facts_spread(
+        ingest.reviews_from_lines(lines), ingest.products_from_lines(tables.product_meta(spark, root))
+    )
+    path = jobs.store_facts(spread, f"{_run(spark, 'build_review_facts')}/facts")
     return spark.read.schema(schemas.FACTS).parquet(path)
 
 

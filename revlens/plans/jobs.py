@@ -292,7 +292,8 @@ def nightly_report_refresh(
     paths.update(ingest_reviews_job(review_lines, f"{out_root}/reviews", f"{out_root}/quarantine"))
     # Facts come from the landed columnar lines rather than from re-parsing the
     # JSON just written; both hold the same categorised rows.
-    paths["facts"] = store_facts(ingest.facts_from_lines(review_lines, product_lines), f"{out_root}/facts")
+    facts_df = ingest.build_facts_spread(ingest.reviews_from_lines(review_lines), ingest.products_from_lines(product_lines))
+    paths["facts"] = store_facts(facts_df, f"{out_root}/facts")
     facts = spark.read.schema(schemas.FACTS).parquet(paths["facts"])
     reports = f"{out_root}/reports"
     paths.update({f"rating.{k}": v for k, v in rating_reports(facts, reports, None, start, end).items()})

@@ -282,3 +282,16 @@ def test_hot_reviewer_day_is_regenerated_in_chunks(spark):
 
     assert Counter(map(tuple, chunked)) == Counter(map(tuple, plain))
     assert sorted(r.gap_days for r in chunked) == [0] * 8 + [2]
+
+
+def test_spread_join_equals_plain_join_for_hot_items(spark, sf001):
+    from revlens.sources import tables
+
+    reviews = ingest.reviews_from_lines(tables.review_texts(spark, sf001))
+    products = ingest.products_from_lines(tables.product_meta(spark, sf001))
+    from collections import Counter
+
+    plain = Counter(map(tuple, ingest.build_facts(reviews, products).collect()))
+    # Tiny buckets force many buckets for the hot item and for repeated lines.
+    spread = ingest.build_facts_spread(reviews, products, hot_share=0.01, rows_per_task=50)
+    assert Counter(map(tuple, spread.collect())) == plain
