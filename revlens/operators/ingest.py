@@ -12,6 +12,8 @@ pre-aggregated counts and spreads their reviews over many join tasks itself.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ from revlens import schemas
 from revlens.functions import columns as C
 
 
+_EPOCH_DAY = dt.date(1970, 1, 1)
+
+
 def ratings_from_lines(lines: DataFrame) -> DataFrame:
     """Dated, categorised rating rows, one per landed line (repeats stay).
 
@@ -48,8 +53,36 @@ def _review_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def reviews_from_lines(lines: DataFrame) -> DataFrame:
-    """Categorised review rows; lines whose file names no category are left out."""
+def epoch_bounds(start=None, end=None):
+    """Predicate on ``unixReviewTime`` equal to a UTC review day within ``[start, end]``.
+
+    It reads the stored column directly, so the Parquet scan can skip row groups
+    whose time range lies outside the period. None when there is no bound.
+    """
+    from revlens.operators.scope import as_date
+
+    cond = None
+    for bound, inclusive_end in ((as_date(start), False), (as_date(end), True)):
+        if bound is None:
+            continue
+        day = (bound - _EPOCH_DAY).days
+        c = (
+            F.col("unixReviewTime") < F.lit((day + 1) * C.SECONDS_PER_DAY)
+            if inclusive_end
+            else F.col("unixReviewTime") >= F.lit(day * C.SECONDS_PER_DAY)
+        )
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def reviews_from_lines(lines: DataFrame, start=None, end=None) -> DataFrame:
+    """Categorised review rows; lines whose file names no category are left out.
+
+    With ``start`` or ``end``, only lines whose review day lies in the period are kept.
+    """
+    bounds = epoch_bounds(start, end)
+    if bounds is not None:
+        lines = lines.where(bounds)
     return _review_columns(lines).where(F.col("category").isNotNull())
 
 
@@ -133,9 +166,9 @@ def build_facts_spread(
     return spread.select(*schemas.FACT_COLUMNS).unionByName(rest.select(*schemas.FACT_COLUMNS))
 
 
-def facts_from_lines(review_lines: DataFrame, product_lines: DataFrame) -> DataFrame:
-    """``build_facts`` straight from landed review and product lines."""
-    return build_facts(reviews_from_lines(review_lines), products_from_lines(product_lines))
+def facts_from_lines(review_lines: DataFrame, product_lines: DataFrame, start=None, end=None) -> DataFrame:
+    """``build_facts`` straight from landed review and product lines, optionally for one period."""
+    return build_facts(reviews_from_lines(review_lines, start, end), products_from_lines(product_lines))
 
 
 def helpful_votes(facts: DataFrame) -> DataFrame:

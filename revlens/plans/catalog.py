@@ -28,9 +28,12 @@ DRILLDOWN_YEAR = 2012
 INTERVAL_YEAR = 2011
 
 
-def facts(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table built from the landed review and product lines."""
-    return ingest.facts_from_lines(tables.review_texts(spark, root), tables.product_meta(spark, root))
+def facts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """The fact table built from the landed review and product lines, optionally for one period.
+
+    A period is applied to the landed epoch column, so the scan skips what lies outside it.
+    """
+    return ingest.facts_from_lines(tables.review_texts(spark, root), tables.product_meta(spark, root), start, end)
 
 
 # Sources and preparation
@@ -57,7 +60,7 @@ def parse_helpful_votes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scope_reviews(spark: SparkSession, root: str) -> DataFrame:
-    scoped = scope.scope_reviews(facts(spark, root), TITLE_CATEGORY, *TITLE_PERIOD)
+    scoped = scope.scope_reviews(facts(spark, root, *TITLE_PERIOD), TITLE_CATEGORY, *TITLE_PERIOD)
     return scoped.select(*scope.SCOPED_COLUMNS)
 
 
@@ -77,27 +80,27 @@ def ratings_line_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_rating_report(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_category(facts(spark, root), None, *PERIOD)
+    return ratings.rating_by_category(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def rating_by_category_year(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_category_year(facts(spark, root), None, *PERIOD)
+    return ratings.rating_by_category_year(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def rating_by_category_year_month(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_category_year_month(facts(spark, root), None, *PERIOD)
+    return ratings.rating_by_category_year_month(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def title_rating_report(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_title(facts(spark, root), TITLE_CATEGORY, *TITLE_PERIOD)
+    return ratings.rating_by_title(facts(spark, root, *TITLE_PERIOD), TITLE_CATEGORY, *TITLE_PERIOD)
 
 
 def rating_by_title_year(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_title_year(facts(spark, root), TITLE_CATEGORY, *TITLE_PERIOD)
+    return ratings.rating_by_title_year(facts(spark, root, *TITLE_PERIOD), TITLE_CATEGORY, *TITLE_PERIOD)
 
 
 def rating_by_title_month(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.rating_by_title_month(facts(spark, root), TITLE_CATEGORY, *TITLE_PERIOD)
+    return ratings.rating_by_title_month(facts(spark, root, *TITLE_PERIOD), TITLE_CATEGORY, *TITLE_PERIOD)
 
 
 def item_net_score(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +116,7 @@ def category_rating_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_rating_trend(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.category_rating_trend(facts(spark, root), TREND_CATEGORY, *PERIOD, year=DRILLDOWN_YEAR)
+    return ratings.category_rating_trend(facts(spark, root, *PERIOD), TREND_CATEGORY, *PERIOD, year=DRILLDOWN_YEAR)
 
 
 def title_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -153,27 +156,27 @@ def price_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_report(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.sales_by_category(facts(spark, root), None, *PERIOD)
+    return popularity.sales_by_category(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def sales_by_category_year(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.sales_by_category_year(facts(spark, root), None, *PERIOD)
+    return popularity.sales_by_category_year(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def sales_by_category_year_month(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.sales_by_category_year_month(facts(spark, root), None, *PERIOD)
+    return popularity.sales_by_category_year_month(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def top_titles(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.top_titles(facts(spark, root), None, *PERIOD)
+    return popularity.top_titles(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def top_titles_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.top_titles_by_year(facts(spark, root), None, *PERIOD)
+    return popularity.top_titles_by_year(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def top_titles_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return popularity.top_titles_by_month(facts(spark, root), None, *PERIOD)
+    return popularity.top_titles_by_month(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def top_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -192,43 +195,43 @@ def monthly_sales_drilldown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def brand_effect_report(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_sales(facts(spark, root), None, *PERIOD)
+    return brands.brand_sales(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def brand_sales_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_sales_by_year(facts(spark, root), None, *PERIOD)
+    return brands.brand_sales_by_year(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def brand_sales_by_year_month(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_sales_by_year_month(facts(spark, root), None, *PERIOD)
+    return brands.brand_sales_by_year_month(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def brand_vs_unbranded(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_vs_unbranded(facts(spark, root), None, *PERIOD)
+    return brands.brand_vs_unbranded(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def branded_items(spark: SparkSession, root: str) -> DataFrame:
-    return brands.branded_items(facts(spark, root), BRAND_CATEGORY, *PERIOD)
+    return brands.branded_items(facts(spark, root, *PERIOD), BRAND_CATEGORY, *PERIOD)
 
 
 def unbranded_items(spark: SparkSession, root: str) -> DataFrame:
-    return brands.unbranded_items(facts(spark, root), BRAND_CATEGORY, *PERIOD)
+    return brands.unbranded_items(facts(spark, root, *PERIOD), BRAND_CATEGORY, *PERIOD)
 
 
 def brand_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_leaderboard(facts(spark, root), None, *PERIOD, year=DRILLDOWN_YEAR)
+    return brands.brand_leaderboard(facts(spark, root, *PERIOD), None, *PERIOD, year=DRILLDOWN_YEAR)
 
 
 def category_brand_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_leaderboard(facts(spark, root), BRAND_CATEGORY, *PERIOD, year=DRILLDOWN_YEAR)
+    return brands.brand_leaderboard(facts(spark, root, *PERIOD), BRAND_CATEGORY, *PERIOD, year=DRILLDOWN_YEAR)
 
 
 def brand_volume_vs_price(spark: SparkSession, root: str) -> DataFrame:
-    return brands.brand_volume_vs_price(facts(spark, root), None, *PERIOD)
+    return brands.brand_volume_vs_price(facts(spark, root, *PERIOD), None, *PERIOD)
 
 
 def brand_timeline(spark: SparkSession, root: str) -> DataFrame:
-    f = facts(spark, root)
+    f = facts(spark, root, *PERIOD)
     leader = brands.top_brand(f, TIMELINE_CATEGORY, *PERIOD)
     return brands.brand_timeline(f, TIMELINE_CATEGORY, leader, *PERIOD, year=DRILLDOWN_YEAR)
 
@@ -279,7 +282,7 @@ def correlation_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def five_star_profile(spark: SparkSession, root: str) -> DataFrame:
-    return suspects.five_star_profile(facts(spark, root), *PERIOD)
+    return suspects.five_star_profile(facts(spark, root, *PERIOD), *PERIOD)
 
 
 def suspect_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -295,18 +298,18 @@ def _openings(spark: SparkSession, root: str, f: DataFrame) -> DataFrame:
 
 
 def dominant_summary_prefix(spark: SparkSession, root: str) -> DataFrame:
-    f = facts(spark, root)
+    f = facts(spark, root, *PERIOD)
     return suspects.dominant_summary_prefix(f, *PERIOD, openings=_openings(spark, root, f))
 
 
 def prime_suspect(spark: SparkSession, root: str) -> DataFrame:
-    f = facts(spark, root)
+    f = facts(spark, root, *PERIOD)
     return suspects.prime_suspect(f, *PERIOD, openings=_openings(spark, root, f))
 
 
 def suspect_history(spark: SparkSession, root: str) -> DataFrame:
     """The prime suspect's reviews, checkpointed: every later step of the chain reads them."""
-    f = facts(spark, root)
+    f = facts(spark, root, *PERIOD)
     suspect = suspects.prime_suspect(f, *PERIOD, openings=_openings(spark, root, f))
     return suspects.suspect_history(f, *PERIOD, suspect=suspect).checkpoint()
 
@@ -337,7 +340,7 @@ def interval_drilldown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def all_suspects_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return suspects.all_suspects_cadence(facts(spark, root), *PERIOD)
+    return suspects.all_suspects_cadence(facts(spark, root, *PERIOD), *PERIOD)
 
 
 def prime_suspect_share(spark: SparkSession, root: str) -> DataFrame:
@@ -375,7 +378,7 @@ def category_rating_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.rating_reports(facts(spark, root), _run(spark, "category_rating_reports"), None, *PERIOD)
+    paths = jobs.rating_reports(facts(spark, root, *PERIOD), _run(spark, "category_rating_reports"), None, *PERIOD)
     return reports.read_report_json(spark, paths["avg_rating"], jobs.RATING_SCHEMA.format(key="category"))
 
 
@@ -384,7 +387,7 @@ def title_rating_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.sources import reports
 
     out = _run(spark, "title_rating_reports")
-    paths = jobs.rating_reports(facts(spark, root), out, TITLE_CATEGORY, *TITLE_PERIOD)
+    paths = jobs.rating_reports(facts(spark, root, *TITLE_PERIOD), out, TITLE_CATEGORY, *TITLE_PERIOD)
     return reports.read_report_json(spark, paths["avg_rating"], jobs.RATING_SCHEMA.format(key="title"))
 
 
@@ -392,7 +395,7 @@ def popularity_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.popularity_reports(facts(spark, root), _run(spark, "popularity_reports"), *PERIOD)
+    paths = jobs.popularity_reports(facts(spark, root, *PERIOD), _run(spark, "popularity_reports"), *PERIOD)
     return reports.read_report_json(spark, paths["sales"], jobs.SALES_SCHEMA)
 
 
@@ -400,7 +403,7 @@ def top_title_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.top_title_reports(facts(spark, root), _run(spark, "top_title_reports"), None, *PERIOD)
+    paths = jobs.top_title_reports(facts(spark, root, *PERIOD), _run(spark, "top_title_reports"), None, *PERIOD)
     return reports.read_report_json(spark, paths["top_titles"], "title string, n bigint")
 
 
@@ -408,7 +411,7 @@ def brand_effect_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.brand_effect_reports(facts(spark, root), _run(spark, "brand_effect_reports"), None, *PERIOD)
+    paths = jobs.brand_effect_reports(facts(spark, root, *PERIOD), _run(spark, "brand_effect_reports"), None, *PERIOD)
     schema = "brand string, year int, n bigint, sales decimal(22,2), avg_price double"
     return reports.read_report_json(spark, paths["brand_sales"], schema)
 
@@ -417,7 +420,7 @@ def brand_count_reports(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.brand_count_reports(facts(spark, root), _run(spark, "brand_count_reports"), None, *PERIOD)
+    paths = jobs.brand_count_reports(facts(spark, root, *PERIOD), _run(spark, "brand_count_reports"), None, *PERIOD)
     schema = "category string, n_branded bigint, avg_price_branded double, n_unbranded bigint, avg_price_unbranded double"
     return reports.read_report_json(spark, paths["brand_vs_no_brand"], schema)
 
@@ -461,7 +464,7 @@ def fake_review_detection_job(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.fake_review_detection(facts(spark, root), _run(spark, "fake_review_detection_job"), *PERIOD)
+    paths = jobs.fake_review_detection(facts(spark, root, *PERIOD), _run(spark, "fake_review_detection_job"), *PERIOD)
     return reports.read_report_json(spark, paths["verdict"], jobs.VERDICT_SCHEMA)
 
 
@@ -535,7 +538,7 @@ def nightly_report_refresh(spark: SparkSession, root: str) -> DataFrame:
 def suspect_ring_components(spark: SparkSession, root: str) -> DataFrame:
     from revlens.operators import rings
 
-    return rings.suspect_rings(facts(spark, root), *PERIOD)
+    return rings.suspect_rings(facts(spark, root, *PERIOD), *PERIOD)
 
 
 def fake_reviewer_classifier(spark: SparkSession, root: str) -> DataFrame:

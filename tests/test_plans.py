@@ -57,3 +57,15 @@ def test_windows_run_over_aggregates_only(spark, sf0001):
         window_at = text.find("Window [")
         aggregate_at = text.find("HashAggregate", window_at)
         assert window_at == -1 or aggregate_at > window_at
+
+
+def test_period_reaches_the_landed_scan(spark, sf0001):
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        df = catalog.rating_by_category_year(spark, sf0001)
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    assert "GreaterThanOrEqual(unixReviewTime,1041379200)" in text
+    assert "LessThan(unixReviewTime,1451606400)" in text
