@@ -99,13 +99,12 @@ def score_reviewers(features: DataFrame, model) -> DataFrame:
     )
 
 
-def fake_reviewer_scores(facts: DataFrame, seed: int = 7) -> DataFrame:
-    """Train on a random four fifths of reviewers and score every reviewer.
+def fake_reviewer_scores(facts: DataFrame) -> DataFrame:
+    """Fit on every reviewer and score every reviewer.
 
     The feature table (one row per reviewer) is checkpointed to the shared
     checkpoint folder, so fitting and scoring read it instead of recomputing it.
     """
     checkpoint_root(facts.sparkSession)
     feats = reviewer_features(facts).checkpoint()
-    train = feats.where(F.pmod(F.xxhash64("reviewer_id", F.lit(seed)), F.lit(5)) != 0)
-    return score_reviewers(feats, train_classifier(train))
+    return score_reviewers(feats, train_classifier(feats))

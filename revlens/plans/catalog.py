@@ -548,7 +548,7 @@ def fake_reviewer_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out ratings with the prediction of a model fitted on the other four fifths."""
+    """Every rated (reviewer, item) pair with the rating the fitted factors predict."""
     from revlens.operators import recommend
 
     from revlens.plans.workspace import checkpoint_root
@@ -556,6 +556,4 @@ def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
     checkpoint_root(spark)
     matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
     indexed = recommend.with_ids(matrix)[0].checkpoint()
-    train, test = recommend.held_out_split(indexed)
-    model = recommend.fit_factors(train)
-    return recommend.predict(model, test)
+    return recommend.predict(recommend.fit_factors(indexed), indexed)

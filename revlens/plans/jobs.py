@@ -232,10 +232,19 @@ def ingest_reviews_job(review_lines: DataFrame, out: str, quarantine: str) -> di
     }
 
 
+# Upper bound on rows per stored fact file, so no task writes one huge file.
+FACT_ROWS_PER_FILE = 5_000_000
+
+
 def store_facts(facts: DataFrame, out: str) -> str:
     """Store facts as Parquet, sorted within files by category and date so that row-group
     statistics let scoped reads skip most of a file."""
-    facts.sortWithinPartitions("category", "review_date").write.mode("overwrite").parquet(out)
+    (
+        facts.sortWithinPartitions("category", "review_date")
+        .write.mode("overwrite")
+        .option("maxRecordsPerFile", FACT_ROWS_PER_FILE)
+        .parquet(out)
+    )
     return out
 
 
