@@ -16,11 +16,16 @@ POSITIVE_RATINGS = (4.0, 5.0)
 NEUTRAL_RATINGS = (2.0, 3.0)
 NEGATIVE_RATINGS = (0.0, 1.0)
 
-# A whole number of epoch seconds written as text: optional sign, then digits.
-EPOCH_TEXT_PATTERN = r"^[+-]?[0-9]+$"
-
-# A helpfulness vote pair: two integers in brackets, blanks allowed around them.
-VOTE_PAIR_PATTERN = r"^\s*\[\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*\]\s*$"
+# A whole number of epoch seconds written as text: optional sign, then digits,
+# and nothing else (``\z`` also refuses a trailing line break).
+EPOCH_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
+
+# A helpfulness vote pair: a JSON array of two JSON integers (no leading zeros),
+# JSON blanks (space, tab, line feed, carriage return) allowed around each part.
+VOTE_PAIR_PATTERN = (
+    r"^[ \t\n\r]*\[[ \t\n\r]*(-?(?:0|[1-9][0-9]*))[ \t\n\r]*,"
+    r"[ \t\n\r]*(-?(?:0|[1-9][0-9]*))[ \t\n\r]*\][ \t\n\r]*\z"
+)
 
 TAXONOMY_TYPE = "array<array<string>>"
 

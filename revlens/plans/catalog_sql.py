@@ -120,15 +120,18 @@ FROM reviews"""
 
 BUILD_REVIEW_FACTS = FACTS_PRELUDE + "SELECT * FROM facts"
 
-PARSE_HELPFUL_VOTES = FACTS_PRELUDE + r"""
+# A JSON array of two JSON integers, JSON blanks around each part.
+_VOTE_PAIR = r"[ \t\n\r]*\[[ \t\n\r]*(-?(?:0|[1-9][0-9]*))[ \t\n\r]*,[ \t\n\r]*(-?(?:0|[1-9][0-9]*))[ \t\n\r]*\][ \t\n\r]*"
+
+PARSE_HELPFUL_VOTES = FACTS_PRELUDE + f"""
 SELECT item_id, reviewer_id, helpful,
        CASE WHEN ok THEN h END AS votes_helpful, CASE WHEN ok THEN t END AS votes_total
 FROM (
-  SELECT *, h IS NOT NULL AND t IS NOT NULL AND regexp_full_match(helpful, '\s*\[\s*-?[0-9]+\s*,\s*-?[0-9]+\s*\]\s*') AS ok
+  SELECT *, h IS NOT NULL AND t IS NOT NULL AND regexp_full_match(helpful, '{_VOTE_PAIR}') AS ok
   FROM (
     SELECT item_id, reviewer_id, helpful,
-           TRY_CAST(regexp_extract(helpful, '^\s*\[\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*\]\s*$', 1) AS INTEGER) AS h,
-           TRY_CAST(regexp_extract(helpful, '^\s*\[\s*(-?[0-9]+)\s*,\s*(-?[0-9]+)\s*\]\s*$', 2) AS INTEGER) AS t
+           TRY_CAST(regexp_extract(helpful, '^{_VOTE_PAIR}$', 1) AS INTEGER) AS h,
+           TRY_CAST(regexp_extract(helpful, '^{_VOTE_PAIR}$', 2) AS INTEGER) AS t
     FROM facts))"""
 
 SCOPE_REVIEWS = FACTS_PRELUDE + """
