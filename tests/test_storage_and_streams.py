@@ -8,7 +8,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from revlens import schemas
 from revlens.operators import brands, ingest, ratings
 from revlens.plans import catalog, incremental, jobs
 from revlens.sources import reports, tables
