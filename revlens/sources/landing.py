@@ -15,8 +15,9 @@ from revlens import schemas
 
 
 def _file_path() -> F.Column:
-    # _metadata.file_path is a URI; decode it so categories read as typed.
-    return F.try_url_decode(F.col("_metadata.file_path"))
+    # _metadata.file_path is a URI; decode its %XX escapes so categories read as typed,
+    # keeping a literal '+' (form decoding would turn it into a blank).
+    return F.try_url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
 def read_rating_files(spark: SparkSession, path: str) -> DataFrame:

@@ -100,3 +100,14 @@ def test_per_category_reports_cover_every_category(spark, sf001, scratch):
     scoped_categories = set(_categories(facts.where(F.col("review_date").between("2003-01-01", "2015-12-31")), "category"))
     assert {r.category for r in per_cat} == scoped_categories
     assert all(r["count"] <= 10 for r in per_cat)
+
+
+def test_file_paths_keep_plus_and_blanks(spark, scratch):
+    # Made-up category names with a plus sign and a blank in the file name.
+    for name in ("C++ Books", "Toys & Play"):
+        folder = f"{scratch}/r/ratings_{name}.csv"
+        os.makedirs(folder)
+        with open(f"{folder}/part-0.csv", "w") as fh:
+            fh.write("U1,P1,5.0,1400025600\n")
+    rows = ingest.ratings_from_lines(landing.read_rating_files(spark, f"{scratch}/r")).collect()
+    assert sorted(r.category for r in rows) == ["C++ Books", "Toys & Play"]
