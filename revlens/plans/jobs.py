@@ -275,6 +275,16 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
         F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(22,2)").alias("sales")
     )
     out["brand_sales_monthly"] = _write_by_category(brand_fine, f"{out_root}/by_category_brand_sales_monthly")
+    # Item lists per category: rows per (item, brand) and the item's mean price over
+    # all its rows in the category; the window spans one item's few brand rows.
+    per_item = s.groupBy("category", "item_id", "brand").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("_sales"))
+    w = Window.partitionBy("category", "item_id")
+    items = per_item.select(
+        "category", "item_id", "brand", "n", C.mean_of(F.sum("_sales").over(w), F.sum("n").over(w)).alias("avg_price")
+    )
+    unbranded = F.col("brand") == F.lit(brands.UNBRANDED)
+    out["with_brand"] = _write_by_category(items.where(~unbranded), f"{out_root}/by_category_with_brand")
+    out["without_brand"] = _write_by_category(items.where(unbranded), f"{out_root}/by_category_without_brand")
     return out
 
 

@@ -111,3 +111,14 @@ def test_file_paths_keep_plus_and_blanks(spark, scratch):
             fh.write("U1,P1,5.0,1400025600\n")
     rows = ingest.ratings_from_lines(landing.read_rating_files(spark, f"{scratch}/r")).collect()
     assert sorted(r.category for r in rows) == ["C++ Books", "Toys & Play"]
+
+
+def test_per_category_item_lists_match_single_category_runs(spark, sf001, scratch):
+    from revlens.operators import brands
+
+    facts = catalog.facts(spark, sf001)
+    paths = jobs.per_category_reports(facts, scratch, "2003-01-01", "2015-12-31")
+    stored = spark.read.json(paths["with_brand"]).where(F.col("category") == "Kitchen_and_Dining")
+    got = bag(stored.select("item_id", "brand", "n", "avg_price"))
+    want = bag(brands.branded_items(facts, "Kitchen_and_Dining", "2003-01-01", "2015-12-31"))
+    assert got == want and got
