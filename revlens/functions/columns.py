@@ -10,6 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of calendar dates kept.
+FIRST_DAY = -719162
+LAST_DAY = 2932896
 
 # Star ratings that carry a sentiment score: positive, neutral and negative.
 POSITIVE_RATINGS = (4.0, 5.0)
@@ -41,8 +44,9 @@ def utc_day(seconds: str | Column) -> Column:
     Values beyond the date range give NULL instead of an error.
     """
     s = _col(seconds).cast("bigint")
-    days = F.floor(s / F.lit(SECONDS_PER_DAY)).try_cast("int")
-    return F.date_from_unix_date(days)
+    days = F.floor(s / F.lit(SECONDS_PER_DAY))
+    in_range = days.between(F.lit(FIRST_DAY), F.lit(LAST_DAY))
+    return F.when(in_range, F.date_from_unix_date(days.cast("int")))
 
 
 def epoch_text_is_valid(text: str | Column) -> Column:

@@ -14,7 +14,7 @@ paths = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
 numbers = st.one_of(
     st.integers(min_value=-(10**12), max_value=10**12).map(str),
     st.lists(st.sampled_from(["1", "0", "9", "+", "-", " ", "\n", ".", "O", "٣", "e"]), max_size=12).map("".join),
-    st.just("99999999999999999999"),
+    st.sampled_from(["99999999999999999999", "-62135596800", "-62135596801", "253402300799", "253402300800"]),
 )
 
 
@@ -67,11 +67,7 @@ def test_categories_from_paths(spark, values):
 def test_epoch_text_days(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(C.utc_day_from_text("t")).collect()]
-    want = [day_from_text(v) for v in values]
-    # Days beyond the year 9999 are out of range for both; compare the rest exactly.
-    assert [g for g, w in zip(got, want) if w is None or w.year < 9999] == [
-        w for w in want if w is None or w.year < 9999
-    ]
+    assert got == [day_from_text(v) for v in values]
 
 
 @settings(max_examples=15, deadline=None)
