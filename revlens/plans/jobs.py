@@ -293,6 +293,27 @@ def _write_by_category(df: DataFrame, path: str) -> str:
     return path
 
 
+# Report families written at the same time by the nightly refresh. Each family is a
+# few small jobs; running several at once keeps the cluster busy between them.
+CONCURRENT_FAMILIES = 4
+
+
+def _run_together(tasks: dict, workers: int) -> dict[str, str]:
+    """Run independent write steps as concurrent Spark jobs; merge their output paths."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    paths: dict[str, str] = {}
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        for name, future in futures.items():
+            result = future.result()
+            if isinstance(result, dict):
+                paths.update({f"{name}.{k}": v for k, v in result.items()})
+            else:
+                paths[name] = result
+    return paths
+
+
 def nightly_report_refresh(
     spark: SparkSession,
     review_lines: DataFrame,
@@ -301,29 +322,41 @@ def nightly_report_refresh(
     out_root: str,
     start=None,
     end=None,
+    workers: int = CONCURRENT_FAMILIES,
 ) -> dict[str, str]:
     """Ingest both file kinds, rebuild and store facts, then rewrite every report.
 
     Reports for all categories come from the stored facts; single-category reports
-    are written for every category at once, partitioned by category.
+    are written for every category at once, partitioned by category. Independent
+    steps run as concurrent Spark jobs.
     """
-    paths: dict[str, str] = {"ratings": ingest_ratings_job(rating_lines, f"{out_root}/ratings")}
-    paths.update(ingest_reviews_job(review_lines, f"{out_root}/reviews", f"{out_root}/quarantine"))
-    # Facts come from the landed columnar lines rather than from re-parsing the
-    # JSON just written; both hold the same categorised rows.
     facts_df = ingest.build_facts_spread(ingest.reviews_from_lines(review_lines), ingest.products_from_lines(product_lines))
-    paths["facts"] = store_facts(facts_df, f"{out_root}/facts")
+    paths = _run_together(
+        {
+            "ratings": lambda: ingest_ratings_job(rating_lines, f"{out_root}/ratings"),
+            "ingest": lambda: ingest_reviews_job(review_lines, f"{out_root}/reviews", f"{out_root}/quarantine"),
+            "facts": lambda: store_facts(facts_df, f"{out_root}/facts"),
+        },
+        workers,
+    )
     facts = spark.read.schema(schemas.FACTS).parquet(paths["facts"])
     reports = f"{out_root}/reports"
-    paths.update({f"rating.{k}": v for k, v in rating_reports(facts, reports, None, start, end).items()})
-    paths.update({f"popularity.{k}": v for k, v in popularity_reports(facts, reports, start, end).items()})
-    paths.update({f"top_titles.{k}": v for k, v in top_title_reports(facts, reports, None, start, end).items()})
-    paths.update({f"brand.{k}": v for k, v in brand_effect_reports(facts, reports, None, start, end).items()})
-    paths.update({f"brand_count.{k}": v for k, v in brand_count_reports(facts, reports, None, start, end).items()})
-    paths.update(price_tier_reports(facts, reports, "item"))
-    paths.update(price_tier_reports(facts, reports, "category"))
-    paths.update(featured_reviewer_reports(facts, reports))
-    paths.update(correlation_report(facts, reports))
-    paths.update({f"suspect.{k}": v for k, v in fake_review_detection(facts, reports, start, end).items()})
-    paths.update({f"category.{k}": v for k, v in per_category_reports(facts, reports, start, end).items()})
+    paths.update(
+        _run_together(
+            {
+                "rating": lambda: rating_reports(facts, reports, None, start, end),
+                "popularity": lambda: popularity_reports(facts, reports, start, end),
+                "top_titles": lambda: top_title_reports(facts, reports, None, start, end),
+                "brand": lambda: brand_effect_reports(facts, reports, None, start, end),
+                "brand_count": lambda: brand_count_reports(facts, reports, None, start, end),
+                "item_price": lambda: price_tier_reports(facts, reports, "item"),
+                "category_price": lambda: price_tier_reports(facts, reports, "category"),
+                "featured": lambda: featured_reviewer_reports(facts, reports),
+                "correlation": lambda: correlation_report(facts, reports),
+                "suspect": lambda: fake_review_detection(facts, reports, start, end),
+                "category": lambda: per_category_reports(facts, reports, start, end),
+            },
+            workers,
+        )
+    )
     return paths
