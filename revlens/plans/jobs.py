@@ -25,18 +25,30 @@ SALES_SCHEMA = "category string, n bigint, sales decimal(22,2)"
 
 
 class _Persisted:
-    """Persist a DataFrame for the duration of a ``with`` block."""
+    """Persist a DataFrame for the duration of a ``with`` block, filled up front so
+    that concurrent writes read the cache instead of each computing it."""
 
     def __init__(self, df: DataFrame):
         self.df = df
 
     def __enter__(self) -> DataFrame:
-        return self.df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = self.df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
 
     def __exit__(self, *exc) -> None:
         self.df.unpersist()
 
 
+def _write_each(outputs: dict, write) -> dict[str, str]:
+    """Write several reports of one family as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+        futures = {name: pool.submit(write, df, path) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _fine_ratings(scoped: DataFrame, key: str) -> DataFrame:
     return scoped.groupBy(key, "year", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("_rs"), F.count("rating").alias("_rc")
@@ -62,10 +74,10 @@ def rating_reports(facts: DataFrame, out_root: str, category=None, start=None, e
             "avg_rating_yearly": _roll_ratings(fine, [key, "year"]).orderBy(F.col(key).desc(), F.col("year").desc()),
             "avg_rating_monthly": _roll_ratings(fine, month_keys).orderBy(*[F.col(k).desc() for k in month_keys]),
         }
-        return {
-            name: io.write_report_json(df, io.report_folder(out_root, name, category, start, end))
-            for name, df in paths.items()
-        }
+        return _write_each(
+            {name: (df, io.report_folder(out_root, name, category, start, end)) for name, df in paths.items()},
+            io.write_report_json,
+        )
 
 
 def popularity_reports(facts: DataFrame, out_root: str, start=None, end=None) -> dict[str, str]:
@@ -84,10 +96,10 @@ def popularity_reports(facts: DataFrame, out_root: str, start=None, end=None) ->
                 F.col("category").desc(), F.col("month").desc(), F.col("year").desc()
             ),
         }
-        return {
-            name: io.write_report_json(df, io.report_folder(out_root, name, None, start, end))
-            for name, df in paths.items()
-        }
+        return _write_each(
+            {name: (df, io.report_folder(out_root, name, None, start, end)) for name, df in paths.items()},
+            io.write_report_json,
+        )
 
 
 def top_title_reports(facts: DataFrame, out_root: str, category=None, start=None, end=None, k: int = 10) -> dict[str, str]:
@@ -101,7 +113,9 @@ def top_title_reports(facts: DataFrame, out_root: str, category=None, start=None
             "top_titles_yearly": chosen.groupBy("title", "year").agg(F.count(F.lit(1)).alias("n")),
             "top_titles_monthly": chosen.groupBy("title", "month").agg(F.count(F.lit(1)).alias("n")),
         }
-        return {name: write(df, io.report_folder(out_root, name, category, start, end)) for name, df in out.items()}
+        return _write_each(
+            {name: (df, io.report_folder(out_root, name, category, start, end)) for name, df in out.items()}, write
+        )
 
 
 def brand_effect_reports(facts: DataFrame, out_root: str, category=None, start=None, end=None) -> dict[str, str]:
@@ -118,10 +132,10 @@ def brand_effect_reports(facts: DataFrame, out_root: str, category=None, start=N
             "brand_sales_yearly": yearly,
             "brand_sales_monthly": monthly,
         }
-        return {
-            name: io.write_report_json(df, io.report_folder(out_root, name, category, start, end))
-            for name, df in out.items()
-        }
+        return _write_each(
+            {name: (df, io.report_folder(out_root, name, category, start, end)) for name, df in out.items()},
+            io.write_report_json,
+        )
 
 
 def brand_count_reports(facts: DataFrame, out_root: str, category=None, start=None, end=None) -> dict[str, str]:
@@ -147,20 +161,22 @@ def price_tier_reports(facts: DataFrame, out_root: str, grain: str = "item", fra
     """The price profile of items or categories and its high and low tiers."""
     profile_df = pricing.price_rating_by_item(facts) if grain == "item" else pricing.price_rating_by_category(facts)
     with _Persisted(pricing.price_tiers(profile_df, fraction)) as tiers:
-        return {
-            f"{grain}_price_profile": io.write_report_json(tiers.drop("tier"), f"{out_root}/{grain}_price_profile"),
-            f"{grain}_high_price": io.write_report_json(tiers.where(F.col("tier") == "high"), f"{out_root}/{grain}_high_price"),
-            f"{grain}_low_price": io.write_report_json(tiers.where(F.col("tier") == "low"), f"{out_root}/{grain}_low_price"),
+        outputs = {
+            f"{grain}_price_profile": (tiers.drop("tier"), f"{out_root}/{grain}_price_profile"),
+            f"{grain}_high_price": (tiers.where(F.col("tier") == "high"), f"{out_root}/{grain}_high_price"),
+            f"{grain}_low_price": (tiers.where(F.col("tier") == "low"), f"{out_root}/{grain}_low_price"),
         }
+        return _write_each(outputs, io.write_report_json)
 
 
 def featured_reviewer_reports(facts: DataFrame, out_root: str) -> dict[str, str]:
     """Category splits of the most active, the biggest-spending and the broadest reviewer."""
-    return {
-        "most_active": io.write_report_json(reviewers.most_active_reviewer(facts), f"{out_root}/featured_most_active"),
-        "top_spender": io.write_report_json(reviewers.top_spending_reviewer(facts), f"{out_root}/featured_top_spender"),
-        "broadest": io.write_report_json(reviewers.broadest_reviewer(facts), f"{out_root}/featured_broadest"),
+    outputs = {
+        "most_active": (reviewers.most_active_reviewer(facts), f"{out_root}/featured_most_active"),
+        "top_spender": (reviewers.top_spending_reviewer(facts), f"{out_root}/featured_top_spender"),
+        "broadest": (reviewers.broadest_reviewer(facts), f"{out_root}/featured_broadest"),
     }
+    return _write_each(outputs, io.write_report_json)
 
 
 def correlation_pairs(facts: DataFrame) -> DataFrame:
