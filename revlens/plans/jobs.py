@@ -3,8 +3,9 @@
 A report family (per key, per key and year, per key and month) is computed from
 one aggregation at the finest grain; the coarser reports roll up that small
 result, so the facts are scanned once per family. The fine aggregate is persisted
-only while its reports are written. Scalars that decide what to write (a verdict,
-the list of categories) are single rows or short lists.
+only while its reports are written, and the reports of a family are written as
+concurrent jobs. The only value that decides what to write is the detection
+verdict, a single row.
 """
 
 from __future__ import annotations
@@ -304,11 +305,25 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
     return out
 
 
+# Folder column of per-category outputs: the category behind a fixed prefix, so an
+# empty category still gets a folder of its own. The rows keep ``category`` itself.
+CATEGORY_FOLDER = "category_folder"
+
+
 def _write_by_category(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").partitionBy("category").json(path)
+    folder = F.concat(F.lit("c_"), F.col("category"))
+    df.withColumn(CATEGORY_FOLDER, folder).write.mode("overwrite").partitionBy(CATEGORY_FOLDER).json(path)
     return path
 
 
+def read_by_category(spark: SparkSession, path: str, category: str | None = None) -> DataFrame:
+    """Rows of a per-category output, for one category (only its folder is read) or all."""
+    rows = spark.read.json(path)
+    if category is not None:
+        rows = rows.where(F.col(CATEGORY_FOLDER) == F.lit("c_" + category))
+    return rows.drop(CATEGORY_FOLDER)
+
+
 # Report families written at the same time by the nightly refresh. Each family is a
 # few small jobs; running several at once keeps the cluster busy between them.
 CONCURRENT_FAMILIES = 4

@@ -95,7 +95,7 @@ def test_report_families_and_detection_outputs(spark, sf001, scratch):
 def test_per_category_reports_cover_every_category(spark, sf001, scratch):
     facts = catalog.facts(spark, sf001)
     paths = jobs.per_category_reports(facts, scratch, "2003-01-01", "2015-12-31")
-    top = spark.read.json(paths["top_titles"])
+    top = jobs.read_by_category(spark, paths["top_titles"])
     per_cat = top.groupBy("category").count().collect()
     scoped_categories = set(_categories(facts.where(F.col("review_date").between("2003-01-01", "2015-12-31")), "category"))
     assert {r.category for r in per_cat} == scoped_categories
@@ -118,7 +118,20 @@ def test_per_category_item_lists_match_single_category_runs(spark, sf001, scratc
 
     facts = catalog.facts(spark, sf001)
     paths = jobs.per_category_reports(facts, scratch, "2003-01-01", "2015-12-31")
-    stored = spark.read.json(paths["with_brand"]).where(F.col("category") == "Kitchen_and_Dining")
+    stored = jobs.read_by_category(spark, paths["with_brand"], "Kitchen_and_Dining")
     got = bag(stored.select("item_id", "brand", "n", "avg_price"))
     want = bag(brands.branded_items(facts, "Kitchen_and_Dining", "2003-01-01", "2015-12-31"))
     assert got == want and got
+
+
+def test_per_category_output_keeps_an_empty_category(spark, scratch):
+    # Made-up facts of an empty category name next to a normal one.
+    from decimal import Decimal
+    import datetime as dt
+
+    rows = [("i", "r", "n", "[0, 0]", 5.0, "s", dt.date(2010, 1, 1), c, "t", Decimal("1.00"), "b", "x") for c in ("", "A")]
+    facts = spark.createDataFrame(rows, schemas.FACTS)
+    paths = jobs.per_category_reports(facts, scratch)
+    got = sorted(r.category for r in jobs.read_by_category(spark, paths["avg_rating"]).collect())
+    assert got == ["", "A"]
+    assert [r.category for r in jobs.read_by_category(spark, paths["avg_rating"], "").collect()] == [""]
