@@ -3,12 +3,14 @@
 Lines arrive as Parquet files in a landing folder. Every query keeps its progress
 in a checkpoint folder, so a stopped query resumes where it left off:
 
-- ``start_review_ingest`` appends categorised rows and quarantined lines through
-  two file sinks, which commit each micro-batch exactly once.
+- ``start_review_ingest`` reads each micro-batch once and appends its categorised
+  rows and its quarantined lines, each into a folder named by the batch id.
 - The counting queries write one small partial aggregate per micro-batch into a
-  folder named by the batch id. A replayed batch overwrites its own folder, so
-  results stay exact across restarts, and readers add the partials up. The
-  partials are tiny compared with the lines, and no state grows in the query.
+  folder named by the batch id, and readers add the partials up. The partials are
+  tiny compared with the lines, and no state grows in the query.
+
+A replayed micro-batch (after a stop or a lost executor) replaces its own folders,
+so results stay exact across restarts.
 """
 
 from __future__ import annotations
@@ -47,18 +49,21 @@ def _trigger(writer, once: bool):
 
 
 def start_review_ingest(lines: DataFrame, rows_out: str, quarantine_out: str, checkpoint: str, once: bool = True) -> list[StreamingQuery]:
-    """Append categorised review rows and quarantined lines, each through a file sink."""
-    rows = _trigger(
-        ingest.reviews_from_lines(lines).writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rows"),
-        once,
-    ).start(rows_out)
-    quarantine = _trigger(
-        ingest.quarantined_review_lines(lines)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{checkpoint}/quarantine"),
-        once,
-    ).start(quarantine_out)
-    return [rows, quarantine]
+    """Append categorised review rows and quarantined lines from one pass over the stream.
+
+    Each micro-batch is read once and written to both outputs under its batch id;
+    a replayed batch replaces its own folders, so restarts neither lose nor repeat lines.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        ingest.reviews_from_lines(batch).write.mode("overwrite").parquet(f"{rows_out.rstrip('/')}/batch_id={batch_id}")
+        ingest.quarantined_review_lines(batch).write.mode("overwrite").parquet(
+            f"{quarantine_out.rstrip('/')}/batch_id={batch_id}"
+        )
+        batch.unpersist()
+
+    return [_trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()]
 
 
 def start_partial_counts(
@@ -140,5 +145,5 @@ def read_category_year_rating(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_ingested_reviews(spark: SparkSession, rows_out: str) -> DataFrame:
-    """Rows committed by the ingest query's file sink."""
-    return spark.read.schema(schemas.REVIEWS).parquet(rows_out)
+    """Rows appended by the ingest query, without the batch id."""
+    return spark.read.schema(schemas.REVIEWS).parquet(rows_out).select(*schemas.REVIEWS.fieldNames())
