@@ -77,6 +77,31 @@ def start_partial_counts(
     return _trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()
 
 
+def start_landing_counters(
+    lines: DataFrame, products: DataFrame, out_root: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """All three running counts from one pass over the stream.
+
+    Each micro-batch is read once and its daily counts, five-star counts and
+    per-category-and-year rating partials go to ``out_root/daily``, ``/five_star``
+    and ``/category_year``, each under the batch id; the ``read_*`` functions
+    below add them up.
+    """
+    summaries = {
+        "daily": daily_count_partials,
+        "five_star": five_star_partials,
+        "category_year": category_year_partials(products),
+    }
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for name, summarise in summaries.items():
+            summarise(batch).write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}/batch_id={batch_id}")
+        batch.unpersist()
+
+    return _trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()
+
+
 def daily_count_partials(batch: DataFrame) -> DataFrame:
     """Per (category, day): lines counted on time and lines that came late."""
     day = C.utc_day("unixReviewTime")

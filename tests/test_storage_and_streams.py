@@ -157,3 +157,21 @@ def test_streaming_counts_match_batch(spark, sf001, landed, scratch):
     dated = reviews.where(F.col("review_date").isNotNull()).count()
     assert daily.agg(F.sum("n")).first()[0] + late == dated
     assert late > 0
+
+
+def test_one_pass_counters_match_separate_counters(spark, sf001, landed, scratch):
+    products = ingest.products_from_lines(tables.product_meta(spark, sf001))
+    _two_sittings(
+        spark, landed, lambda s: [landing.start_landing_counters(s, products, f"{scratch}/all", f"{scratch}/ck-all")]
+    )
+    lines = tables.review_texts(spark, sf001)
+    reviews = ingest.reviews_from_lines(lines)
+    want_year = ratings.rating_by_category_year(catalog.facts(spark, sf001))
+    assert_same_bag(
+        landing.read_category_year_rating(spark, f"{scratch}/all/category_year"), [tuple(r) for r in want_year.collect()]
+    )
+    five = landing.read_five_star_watch(spark, f"{scratch}/all/five_star")
+    assert five.count() == reviews.groupBy("reviewer_id").agg(F.count_if(F.col("rating") == 5.0).alias("k")).where("k > 0").count()
+    daily = landing.read_daily_counts(spark, f"{scratch}/all/daily").agg(F.sum("n")).first()[0]
+    late = landing.read_late_counts(spark, f"{scratch}/all/daily").agg(F.sum("late")).first()[0]
+    assert daily + late == reviews.where(F.col("review_date").isNotNull()).count()
