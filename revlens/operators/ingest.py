@@ -5,9 +5,10 @@ on ``item_id``) and the de-duplication helpers (one aggregation each).
 
 ``build_facts`` leaves the join to the planner: the product side is broadcast only
 when Spark measures it below its broadcast threshold, otherwise adaptive execution
-may split a skewed partition. ``build_facts_spread``, used where facts are stored
-for all later analyses, does not depend on that: it finds the hot items from
-pre-aggregated counts and spreads their reviews over many join tasks itself.
+splits the partition of a hot item along the map outputs that feed it.
+``build_facts_spread``, used where facts are stored for all later analyses, does not
+depend on those settings: it finds the hot items from pre-aggregated counts and
+spreads their reviews over many join tasks itself.
 """
 
 from __future__ import annotations

@@ -69,3 +69,36 @@ def test_period_reaches_the_landed_scan(spark, sf0001):
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     assert "GreaterThanOrEqual(unixReviewTime,1041379200)" in text
     assert "LessThan(unixReviewTime,1451606400)" in text
+
+
+def test_hot_item_partition_is_split_when_products_are_not_broadcast(spark):
+    import os
+
+    from revlens.operators import ingest
+    from revlens.sources import tables
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Many input splits, as a large table has: skew splitting works along map outputs.
+        root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        reviews = ingest.reviews_from_lines(tables.review_texts(spark, root)).repartition(16)
+        facts = ingest.build_facts(reviews, ingest.products_from_lines(tables.product_meta(spark, root)))
+        facts.collect()
+        text = facts._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in text
