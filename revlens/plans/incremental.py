@@ -52,7 +52,9 @@ def append_new_lines(spark: SparkSession, review_lines: DataFrame, product_lines
     if until is None:
         return None
     batch = fresh.where(F.col("landed_at") <= F.lit(from_micros(until)))
-    facts = ingest.build_facts_spread(ingest.reviews_from_lines(batch), ingest.products_from_lines(product_lines))
+    # Each run's batch is joined with the planner's choice: broadcast products when
+    # small, otherwise adaptive execution splits a hot item's partition.
+    facts = ingest.build_facts(ingest.reviews_from_lines(batch), ingest.products_from_lines(product_lines))
     facts.write.mode("overwrite").parquet(f"{facts_root.rstrip('/')}/{MARK_COLUMN}={until}")
     return until
 
