@@ -7,7 +7,9 @@ in a checkpoint folder, so a stopped query resumes where it left off:
   rows and its quarantined lines, each into a folder named by the batch id.
 - The counting queries write one small partial aggregate per micro-batch into a
   folder named by the batch id, and readers add the partials up. The partials are
-  tiny compared with the lines, and no state grows in the query.
+  tiny compared with the lines, and no state grows in the query. ``roll_up_partials``
+  sums the partials so far into one folder, so a long-running stream's readers read
+  that roll-up and the few batches after it.
 
 A replayed micro-batch (after a stop or a lost executor) replaces its own folders,
 so results stay exact across restarts.
@@ -139,8 +141,55 @@ def category_year_partials(products: DataFrame) -> Callable[[DataFrame], DataFra
     return summarise
 
 
+ROLLUP_SUFFIX = "_rollup"
+
+
+def _rollup_root(out: str) -> str:
+    return out.rstrip("/") + ROLLUP_SUFFIX
+
+
+def _latest_rollup(spark: SparkSession, out: str) -> int | None:
+    try:
+        return spark.read.parquet(_rollup_root(out)).agg(F.max("through")).first()[0]
+    except Exception as err:  # no roll-up written yet
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def _partials(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).drop("batch_id")
+    """The newest roll-up (if any) plus the partials of the batches after it."""
+    through = _latest_rollup(spark, out)
+    batches = spark.read.parquet(out)
+    if through is None:
+        return batches.drop("batch_id")
+    # The batch-id filter prunes folders, so already rolled-up batches are not read.
+    newer = batches.where(F.col("batch_id") > F.lit(through)).drop("batch_id")
+    rolled = spark.read.parquet(f"{_rollup_root(out)}/through={through}")
+    return rolled.unionByName(newer)
+
+
+def roll_up_partials(spark: SparkSession, out: str, keys: list[str]) -> int | None:
+    """Sum every partial so far into a new roll-up folder keyed by the last batch id.
+
+    Readers then read that roll-up and only the batches after it. Nothing is
+    deleted; a roll-up that stops half-way is simply not seen, and the next one
+    replaces it.
+    """
+    through = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return None
+    current = _partials(spark, out)
+    measures = [c for c in current.columns if c not in keys]
+    summed = current.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in measures])
+    summed.write.mode("overwrite").parquet(f"{_rollup_root(out)}/through={through}")
+    return through
+
+
+# Group keys of each kind of partial, for roll-ups.
+DAILY_KEYS = ["category", "review_date"]
+FIVE_STAR_KEYS = ["reviewer_id"]
+CATEGORY_YEAR_KEYS = ["category", "year"]
 
 
 def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:

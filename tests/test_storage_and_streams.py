@@ -175,3 +175,19 @@ def test_one_pass_counters_match_separate_counters(spark, sf001, landed, scratch
     daily = landing.read_daily_counts(spark, f"{scratch}/all/daily").agg(F.sum("n")).first()[0]
     late = landing.read_late_counts(spark, f"{scratch}/all/daily").agg(F.sum("late")).first()[0]
     assert daily + late == reviews.where(F.col("review_date").isNotNull()).count()
+
+
+def test_roll_up_keeps_counts_and_limits_what_readers_read(spark, sf001, landed, scratch):
+    out, ck = f"{scratch}/five", f"{scratch}/ck-five"
+    stream = landing.review_line_stream(spark, landed(1), files_per_batch=1)
+    landing.start_partial_counts(stream, landing.five_star_partials, out, ck).awaitTermination()
+    before = bag(landing.read_five_star_watch(spark, out))
+    through = landing.roll_up_partials(spark, out, landing.FIVE_STAR_KEYS)
+    assert through is not None and bag(landing.read_five_star_watch(spark, out)) == before
+    stream = landing.review_line_stream(spark, landed(SLICES - 1), files_per_batch=1)
+    landing.start_partial_counts(stream, landing.five_star_partials, out, ck).awaitTermination()
+    landing.roll_up_partials(spark, out, landing.FIVE_STAR_KEYS)
+    reviews = ingest.reviews_from_lines(tables.review_texts(spark, sf001))
+    five = reviews.groupBy("reviewer_id").agg(F.count("rating").alias("n"), F.count_if(F.col("rating") == 5.0).alias("n5"))
+    want = five.where("n5 > 0").select("reviewer_id", "n", "n5", (F.lit(100.0) * F.col("n5") / F.col("n")).alias("p"))
+    assert_same_bag(landing.read_five_star_watch(spark, out), [tuple(r) for r in want.collect()])
