@@ -410,6 +410,10 @@ SELECT reviewerID AS reviewer_id, count(overall) AS n, count(*) FILTER (WHERE ov
 FROM review_texts WHERE {REVIEW_CATEGORY} IS NOT NULL
 GROUP BY reviewerID HAVING count(*) FILTER (WHERE overall = 5.0) > 0"""
 
+STREAMING_FIVE_STAR_SUSPECTS = f"""
+WITH watch AS ({STREAMING_FIVE_STAR_WATCH})
+SELECT * FROM watch WHERE n >= (SELECT avg(n) FROM watch) AND n > 50 AND pct_five > 70"""
+
 UNSCOPED_RATING_BY_CATEGORY_YEAR = FACTS_PRELUDE + """
 SELECT category, CAST(year(review_date) AS INTEGER) AS year, count(*) AS n, avg(rating) AS avg_rating
 FROM facts GROUP BY 1, 2"""

@@ -211,6 +211,17 @@ def read_five_star_watch(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def prolific_five_star_reviewers(watch: DataFrame, min_reviews: int = 50, min_pct: float = 70.0) -> DataFrame:
+    """Reviewers whose running counts already meet the suspect-candidate rule.
+
+    ``watch`` is the running five-star table; the mean volume is taken over it, as
+    the batch rule takes it over reviewers with a five-star rating.
+    """
+    from revlens.operators.suspects import suspect_candidates
+
+    return suspect_candidates(watch, min_reviews, min_pct)
+
+
 def read_category_year_rating(spark: SparkSession, out: str) -> DataFrame:
     totals = _partials(spark, out).groupBy("category", "year").agg(
         F.sum("n").alias("n"), F.sum("rating_sum").alias("_rs"), F.sum("rated").alias("_rc")
