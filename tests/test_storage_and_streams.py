@@ -191,3 +191,12 @@ def test_roll_up_keeps_counts_and_limits_what_readers_read(spark, sf001, landed,
     five = reviews.groupBy("reviewer_id").agg(F.count("rating").alias("n"), F.count_if(F.col("rating") == 5.0).alias("n5"))
     want = five.where("n5 > 0").select("reviewer_id", "n", "n5", (F.lit(100.0) * F.col("n5") / F.col("n")).alias("p"))
     assert_same_bag(landing.read_five_star_watch(spark, out), [tuple(r) for r in want.collect()])
+
+
+def test_prolific_view_applies_the_candidate_rule_to_running_counts(spark):
+    # Made-up running counts: (n, n_five) of (50, 50), (51, 36), (60, 42), (1, 1).
+    watch = spark.createDataFrame(
+        [("R0", 50, 50, 100.0), ("R1", 51, 36, 100.0 * 36 / 51), ("R2", 60, 42, 70.0), ("R3", 1, 1, 100.0)],
+        "reviewer_id string, n bigint, n_five bigint, pct_five double",
+    )
+    assert [r.reviewer_id for r in landing.prolific_five_star_reviewers(watch).collect()] == ["R1"]
