@@ -53,7 +53,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     aligned = tables.store(aligned).withColumnsRenamed({"doc_id": "aligned_id", "text_key": "aligned_key"})
 
     same = (texts.text_key == aligned.aligned_key) & texts.doc_id.eqNullSafe(aligned.aligned_id)
-    both = tables.store(texts.join(aligned, same).select("aligned_id", "aligned_key", "aligned", words.alias("words")))
+    # Alignments grow with the corpus, so they are never broadcast.
+    both = tables.store(texts.join(aligned.hint("merge"), same).select("aligned_id", "aligned_key", "aligned", words.alias("words")))
     extended = F.transform("aligned", lambda a: F.struct(_extended(a, window).alias("spans"), a["ids"].alias("ids")))
     both = both.withColumn("hits", F.filter(extended, lambda a: F.size(a["spans"]) > 0)).where(F.size("hits") > 0)
     ids = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda a: a["ids"]))))

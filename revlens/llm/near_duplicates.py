@@ -66,7 +66,7 @@ def near_duplicates(
     members = tables.store(banded.join(shared, "bucket"))
 
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id")
-    candidates = texts.join(wanted, texts.doc_id.eqNullSafe(wanted.first_id), "left_semi")
+    candidates = texts.join(wanted.hint("merge"), texts.doc_id.eqNullSafe(wanted.first_id), "left_semi")
     sets = tables.store(_shingle_table(candidates, width).dropDuplicates(["node"]))
 
     weights = members.groupBy("node").agg(F.sum("members").alias("weight"))

@@ -7,10 +7,20 @@ digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, mixing, near_duplicates
+from revlens.llm import (
+    decontamination,
+    license_scan,
+    line_rules,
+    mixing,
+    near_duplicates,
+    quality_model,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -33,3 +43,64 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     mixed = mixing.mix_sources(_table(spark, root, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once 100-byte strings that stood earlier are cut."""
+    cut = suffix_dedup.repeated_spans(_table(spark, root, "documents"))
+    n_removed = F.col("n_bytes") - F.octet_length("kept")
+    return cut.select(
+        "doc_id", "n_bytes", n_removed.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _scored(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    held_out = _fold(folds) == fold
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw the labels of a quarter of them."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = toxicity.train_toxicity(documents, labels.where(_fold(4) != 2))
+    return _scored(toxicity.score_toxicity(documents, model), 4, 2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document, by a model that never saw the labels of a fifth of them."""
+    documents, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    model = quality_model.train_quality(documents, labels.where(_fold(5) != 0))
+    return _scored(quality_model.score_quality(documents, model), 5, 0)
+
+
+def rule_checked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of each document and whether it passes all rules."""
+    return line_rules.line_rules(_table(spark, root, "documents"))
+
+
+#: Verdicts for whole domains and sections; they also label the URLs that the trees learn from.
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def filtered_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by rules, and by what URLs under those rules look like."""
+    pages = _table(spark, root, "pages")
+    ruled = url_filter.matching_rule(*url_filter.url_parts(F.col("url")), URL_RULES)
+    labelled = pages.select("url", ruled.alias("found")).where("found is not null").select("url", "found.verdict")
+    return url_filter.filter_urls(pages, labelled, URL_RULES)
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    found = license_scan.scan_licenses(_table(spark, root, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
