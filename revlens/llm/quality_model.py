@@ -26,7 +26,7 @@ class QualityModel:
 
 
 def train_quality(
-    documents: DataFrame, labels: DataFrame, most_rows: int = 4000, size: int = 8, epochs: int = 12, rate: float = 0.3, seed: int = 7
+    documents: DataFrame, labels: DataFrame, most_rows: int = 4000, size: int = 8, epochs: int = 5, rate: float = 0.3, seed: int = 7
 ) -> QualityModel:
     """Learn embeddings and a softmax over two classes from at most ``most_rows`` labelled texts.
 
