@@ -14,7 +14,7 @@ from revlens.llm.byte_words import NOT_BLANK, Block, blocks, mix, prefix_sums, s
 from revlens.llm.labelled import labelled_sample
 
 BUCKETS = 1 << 17
-GRAMS = (3, 5)
+GRAMS = (4,)
 
 
 @dataclass
@@ -30,14 +30,14 @@ def train_quality(
 ) -> QualityModel:
     """Learn embeddings and a softmax over two classes from at most ``most_rows`` labelled texts.
 
-    Features are hashed words, character 3- and 5-grams, and a mark for a word that repeats
+    Features are hashed words, byte 4-grams, and a mark for a word that repeats
     the one before it. A document is the mean of its features' vectors. Without labelled
     rows of both classes, the model gives every document the share of good ones, or 0.5.
     """
     sample = labelled_sample(documents, labels, "quality", most_rows)
     rows = sample.mapInArrow(_features, "doc_id long, label int, ids array<int>, weights array<float>").toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     label = rows.column("label").to_numpy().astype(np.int64)
+    by_id = np.lexsort((label, rows.column("doc_id").to_numpy()))
     share = (label.sum() + 1) / (len(label) + 2)
     bias = float(np.log(share / (1 - share)))
     if len(np.unique(label)) < 2:
@@ -46,15 +46,17 @@ def train_quality(
     vectors = random.uniform(-1 / size, 1 / size, (BUCKETS, size)).astype(np.float32)
     output = np.zeros((size, 2), np.float32)
     offsets = np.array([0.0, bias], np.float32)
-    lists = rows.column("ids").combine_chunks()
-    first = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy()))
-    ids, weights = lists.flatten().to_numpy(), rows.column("weights").combine_chunks().flatten().to_numpy()
+    texts = [
+        (ids.values.to_numpy(), weights.values.to_numpy())
+        for batch in rows.select(["ids", "weights"]).to_batches()
+        for ids, weights in zip(batch.column("ids"), batch.column("weights"), strict=True)
+    ]
     steps = epochs * len(label)
     for step in range(steps):
         if step % len(label) == 0:
-            turn = random.permutation(len(label))
+            turn = random.permutation(by_id)
         i = turn[step % len(label)]
-        own, share = ids[first[i] : first[i + 1]], weights[first[i] : first[i + 1]]
+        own, share = texts[i]
         if not len(own):
             continue
         mean = share @ vectors[own]
