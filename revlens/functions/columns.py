@@ -102,8 +102,8 @@ def vote_pair(helpful: str | Column) -> tuple[Column, Column]:
 
 
 def to_cents(price: str | Column) -> Column:
-    """Money as an exact decimal with two places."""
-    return _col(price).cast("decimal(12,2)")
+    """Money as an exact decimal with two places; NULL for ten billion and more."""
+    return _col(price).try_cast("decimal(12,2)")
 
 
 def sentiment_score(rating: str | Column) -> Column:

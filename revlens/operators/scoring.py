@@ -29,14 +29,14 @@ FEATURES = ["log_reviews", "pct_five", "prefix_repeat", "log_avg_gap", "categori
 def reviewer_features(facts: DataFrame, min_reviews: int = 50, min_pct: float = 70.0, max_avg_gap: float = 20.0) -> DataFrame:
     """One row per reviewer: features and the rule-based label ``flagged`` (1.0 or 0.0)."""
     dated = facts.where(F.col("review_date").isNotNull())
-    base = dated.groupBy("reviewer_id").agg(
+    base = facts.groupBy("reviewer_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("rating").alias("rated"),
         F.count_if(F.col("rating") == F.lit(5.0)).alias("fives"),
         F.count_distinct("category").alias("categories"),
     )
     prefixes = (
-        dated.where(F.col("summary").isNotNull())
+        facts.where(F.col("summary").isNotNull())
         .groupBy("reviewer_id", C.summary_prefix("summary").alias("prefix"))
         .agg(F.count(F.lit(1)).alias("k"))
         .groupBy("reviewer_id")

@@ -495,7 +495,9 @@ def store_review_facts(spark: SparkSession, root: str) -> DataFrame:
     spread = ingest.build_facts_spread(
         ingest.reviews_from_lines(lines), ingest.products_from_lines(tables.product_meta(spark, root))
     )
-    path = jobs.store_facts(spread, f"{_run(spark, 'build_review_facts')}/facts")
+    out = _run(spark, "build_review_facts")
+    ingest.quarantined_review_lines(lines).write.parquet(f"{out}/quarantined_review_lines")
+    path = jobs.store_facts(spread, f"{out}/facts")
     return spark.read.schema(schemas.FACTS).parquet(path)
 
 

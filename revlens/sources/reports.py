@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # NULL marker in CSV reports, so that an empty text (written as "") stays distinct
-# from NULL. A text that is exactly this marker reads back as NULL.
+# from NULL. Texts that start with a backslash are written with one more, so none
+# equals the marker.
 CSV_NULL = "\\N"
 
 # Quotes are doubled inside quoted fields, blanks are kept, and quoted fields may
@@ -27,6 +28,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",
 }
 
 
@@ -57,19 +59,26 @@ def read_report_json(spark: SparkSession, path: str, schema: T.StructType | str)
 
 def write_report_csv(df: DataFrame, path: str, header: bool = False) -> str:
     """Write a report as a CSV folder, replacing it; ``''`` and NULL stay distinct."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+    escaped = {
+        f.name: F.when(F.startswith(df[f.name], F.lit("\\")), F.concat(F.lit("\\"), df[f.name])).otherwise(df[f.name])
+        for f in df.schema
+        if isinstance(f.dataType, T.StringType)
+    }
+    df.withColumns(escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
     return path
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False) -> DataFrame:
     """Every ``.csv`` part of a report folder, read with the report's schema."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("header", str(header).lower())
         .option("pathGlobFilter", "*.csv")
         .csv(path)
     )
+    texts = [f.name for f in rows.schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.startswith(rows[c], F.lit("\\")), F.substr(rows[c], F.lit(2))).otherwise(rows[c]) for c in texts})
 
 
 # One dashboard extract: column names, row labels and the rows as arrays of values.

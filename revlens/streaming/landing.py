@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from revlens import schemas
 from revlens.functions import columns as C
 from revlens.operators import ingest
+from revlens.sources.committed import committed_values
 
 # A landed review line as stored in the landing folder.
 LANDED_REVIEW_LINE = T.StructType(
@@ -111,7 +112,8 @@ def daily_count_partials(batch: DataFrame) -> DataFrame:
     lines = batch.where(F.col("unixReviewTime").isNotNull()).select(
         C.review_category("source_file").alias("category"),
         day.alias("review_date"),
-        (F.col("landed_at") > closes).alias("late"),
+        # A day beyond the calendar has no closing time either.
+        F.when(day.isNotNull(), F.col("landed_at") > closes).alias("late"),
     )
     return (
         lines.where(F.col("category").isNotNull())
@@ -149,12 +151,7 @@ def _rollup_root(out: str) -> str:
 
 
 def _latest_rollup(spark: SparkSession, out: str) -> int | None:
-    try:
-        return spark.read.parquet(_rollup_root(out)).agg(F.max("through")).first()[0]
-    except Exception as err:  # no roll-up written yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return max(committed_values(spark, _rollup_root(out), "through"), default=None)
 
 
 def _partials(spark: SparkSession, out: str) -> DataFrame:
