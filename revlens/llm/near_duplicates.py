@@ -89,10 +89,13 @@ def _pairs_apart(
     smaller of their overlaps with the hub; outside, at most the smaller number of their
     shingles that any other candidate has too.
     """
-    shingles = sets.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    bounds = shingles.join(common, "shingle").groupBy("node", "n").agg(F.count("*").alias("most"))
-    bounds = bounds.where(F.col("most") * 100 >= F.col("n") * percent)
+    live = sets
+    for _ in range(2):  # sets that drop out leave others with fewer shingles in common
+        shingles = live.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+        common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+        bounds = shingles.join(common, "shingle").groupBy("node", "n").agg(F.count("*").alias("most"))
+        bounds = tables.store(bounds.where(F.col("most") * 100 >= F.col("n") * percent))
+        live = sets.join(bounds.select("node"), "node", "left_semi")
     known = bounds.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hub_components = joined.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     placed = (
@@ -102,7 +105,7 @@ def _pairs_apart(
         .join(overlaps.select(F.col("a").alias("node"), F.col("b").alias("hub"), "shared"), ["node", "hub"], "left")
         .join(hub_components, "hub", "left")
         .withColumn("inside", F.coalesce("shared", "n"))
-        .withColumn("outside", F.col("most") - F.col("inside"))
+        .withColumn("outside", F.greatest(F.col("most") - F.col("inside"), F.lit(0)))
         .withColumn("in_hub_component", F.col("component") == F.coalesce("hub_component", "hub"))
         .select("bucket", "node", "n", "component", "inside", "outside", "in_hub_component")
     )
@@ -110,6 +113,7 @@ def _pairs_apart(
     x, y = placed.where("not in_hub_component").alias("x"), placed.alias("y")
     most = F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside")
     apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
+    apart &= F.col("y.in_hub_component") | (F.col("x.node") < F.col("y.node"))
     pairs = x.join(y, apart & _similar("x.n", "y.n", most, percent))
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
