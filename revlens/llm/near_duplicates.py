@@ -21,6 +21,9 @@ from revlens.llm.components import components
 from revlens.llm.sketches import band_keys, shingle_sets, sketch
 from revlens.llm.storage import RunTables
 
+#: Parts into which shingles fall by their hash; sets are compared by their counts in each.
+CELLS = 64
+
 
 def near_duplicates(
     documents: DataFrame, width: int = 5, percent: int = 80, sketch_size: int = 252, band_rows: int = 6
@@ -87,13 +90,18 @@ def _pairs_apart(
 
     What two sets share lies inside the hub's set or outside. Inside, it is at most the
     smaller of their overlaps with the hub; outside, at most the smaller number of their
-    shingles that any other candidate has too.
+    shingles that any other candidate has too. Nor can two sets share more in any cell
+    than the smaller number that one of them has there, which tells apart copies of one
+    text that were changed in different places.
     """
+    cells = F.array(*(F.coalesce(F.col(str(cell)), F.lit(0)).cast("int") for cell in range(CELLS)))
     live = sets
     for _ in range(2):  # sets that drop out leave others with fewer shingles in common
         shingles = live.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
         common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-        bounds = shingles.join(common, "shingle").groupBy("node", "n").agg(F.count("*").alias("most"))
+        common = shingles.join(common, "shingle").withColumn("cell", F.pmod("shingle", F.lit(CELLS)).cast("int"))
+        counts = common.groupBy("node", "n").pivot("cell", list(range(CELLS))).count()
+        bounds = counts.select("node", "n", cells.alias("cells")).withColumn("most", _total("cells"))
         bounds = tables.store(bounds.where(F.col("most") * 100 >= F.col("n") * percent))
         live = sets.join(bounds.select("node"), "node", "left_semi")
     known = bounds.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -107,14 +115,16 @@ def _pairs_apart(
         .withColumn("inside", F.coalesce("shared", "n"))
         .withColumn("outside", F.greatest(F.col("most") - F.col("inside"), F.lit(0)))
         .withColumn("in_hub_component", F.col("component") == F.coalesce("hub_component", "hub"))
-        .select("bucket", "node", "n", "component", "inside", "outside", "in_hub_component")
+        .select("bucket", "node", "n", "component", "cells", "inside", "outside", "in_hub_component")
     )
     placed = tables.store(placed)
     x, y = placed.where("not in_hub_component").alias("x"), placed.alias("y")
     most = F.least("x.inside", "y.inside") + F.least("x.outside", "y.outside")
     apart = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
     apart &= F.col("y.in_hub_component") | (F.col("x.node") < F.col("y.node"))
-    pairs = x.join(y, apart & _similar("x.n", "y.n", most, percent))
+    in_cells = _total(F.zip_with("x.cells", "y.cells", lambda a, b: F.least(a, b)))
+    apart &= _similar("x.n", "y.n", most, percent) & _similar("x.n", "y.n", in_cells, percent)
+    pairs = x.join(y, apart)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
@@ -158,6 +168,10 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("n_a"), F.size("y").alias("n_b"), shared)
 
 
+def _total(counts: Column | str) -> Column:
+    return F.aggregate(counts, F.lit(0), lambda total, count: total + count)
+
+
 def _similar(n_a: str, n_b: str, shared: Column | str, percent: int) -> Column:
     shared = F.col(shared) if isinstance(shared, str) else shared
     return shared * 100 >= (F.col(n_a) + F.col(n_b) - shared) * percent
