@@ -30,6 +30,13 @@ VOTE_PAIR_PATTERN = (
     r"[ \t\n\r]*(-?(?:0|[1-9][0-9]*))[ \t\n\r]*\][ \t\n\r]*\z"
 )
 
+# A JSON list of lists of JSON strings. Possessive repeats keep long texts from
+# filling the matcher's stack.
+_BLANKS = r"[ \t\n\r]*+"
+_TEXT = rf'{_BLANKS}"[^"\\]*+(?:\\.[^"\\]*+)*+"{_BLANKS}'
+_PATH = rf"{_BLANKS}\[(?:{_TEXT}(?:,{_TEXT})*+|{_BLANKS})\]{_BLANKS}"
+TAXONOMY_PATTERN = rf"^{_BLANKS}\[(?:{_PATH}(?:,{_PATH})*+|{_BLANKS})\]{_BLANKS}\z"
+
 TAXONOMY_TYPE = "array<array<string>>"
 
 
@@ -79,8 +86,11 @@ def rating_category(path: str | Column) -> Column:
 
 
 def taxonomy_paths(text: str | Column) -> Column:
-    """Parse a taxonomy text into a list of category paths; NULL when it is not one."""
-    return F.from_json(_col(text), TAXONOMY_TYPE)
+    """Parse a taxonomy text into a list of category paths; NULL when it is not one.
+
+    The JSON reader alone would also take single quotes, numbers, nulls and trailing text.
+    """
+    return F.when(_col(text).rlike(TAXONOMY_PATTERN), F.from_json(_col(text), TAXONOMY_TYPE))
 
 
 def taxonomy_text(paths: str | Column) -> Column:

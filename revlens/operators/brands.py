@@ -31,8 +31,11 @@ def brand_sales(facts: DataFrame, category=None, start: DateLike = None, end: Da
 
 def brand_sales_by_year(facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """The yearly volume and sales series of every brand."""
-    s = scope_reviews(facts, category, start, end)
-    return s.groupBy("brand", "year").agg(*sales_stats()).orderBy(F.col("brand").desc(), F.col("year").desc())
+    return _brand_years(facts, category, start, end).orderBy(F.col("brand").desc(), F.col("year").desc())
+
+
+def _brand_years(facts: DataFrame, category, start: DateLike, end: DateLike) -> DataFrame:
+    return scope_reviews(facts, category, start, end).groupBy("brand", "year").agg(*sales_stats())
 
 
 def brand_sales_by_year_month(facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None) -> DataFrame:
@@ -131,7 +134,7 @@ def brand_leaderboard(
 
     The ranking is by n even where the dashboard shows sales or price.
     """
-    totals = brand_totals(brand_sales_by_year(facts, category, start, end), year)
+    totals = brand_totals(_brand_years(facts, category, start, end), year)
     return ranked_slice(totals, by_n_then_key("brand"), k, skip)
 
 
@@ -139,7 +142,7 @@ def brand_volume_vs_price(
     facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None, year: int | None = None
 ) -> DataFrame:
     """Every brand's volume against its price level, uncut."""
-    totals = brand_totals(brand_sales_by_year(facts, category, start, end), year)
+    totals = brand_totals(_brand_years(facts, category, start, end), year)
     return totals.select("brand", "n", "avg_price", "sum_yearly_avg_price").orderBy(*by_n_then_key("brand"))
 
 

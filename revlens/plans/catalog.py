@@ -427,18 +427,20 @@ def brand_count_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def item_price_tiers(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
+    from revlens.sources import reports
 
-    f = facts(spark, root)
-    jobs.price_tier_reports(f, _run(spark, "item_price_tiers"), "item")
-    return pricing.price_tiers_by_item(f)
+    paths = jobs.price_tier_reports(facts(spark, root), _run(spark, "item_price_tiers"), "item")
+    profile = reports.read_report_json(spark, paths["item_price_profile"], jobs.PRICE_SCHEMA.format(key="item_id"))
+    return pricing.price_tiers(profile)
 
 
 def category_price_tiers(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
+    from revlens.sources import reports
 
-    f = facts(spark, root)
-    jobs.price_tier_reports(f, _run(spark, "category_price_tiers"), "category")
-    return pricing.price_tiers_by_category(f)
+    paths = jobs.price_tier_reports(facts(spark, root), _run(spark, "category_price_tiers"), "category")
+    profile = reports.read_report_json(spark, paths["category_price_profile"], jobs.PRICE_SCHEMA.format(key="category"))
+    return pricing.price_tiers(profile)
 
 
 def featured_reviewer_reports(spark: SparkSession, root: str) -> DataFrame:

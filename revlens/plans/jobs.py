@@ -22,6 +22,7 @@ from revlens.plans.workspace import checkpoint_root
 from revlens.sources import reports as io
 
 RATING_SCHEMA = "{key} string, n bigint, avg_rating double"
+PRICE_SCHEMA = "{key} string, n bigint, avg_rating double, avg_price double"
 SALES_SCHEMA = "category string, n bigint, sales decimal(22,2)"
 
 
@@ -202,10 +203,10 @@ def correlation_report(facts: DataFrame, out_root: str) -> dict[str, str]:
 
 
 def fake_review_detection(facts: DataFrame, out_root: str, start=None, end=None, **options) -> dict[str, str]:
-    """Judge the prime suspect's cadence, store the intervals and, if suspicious, the evidence.
+    """Judge the prime suspect's cadence and store the intervals, the verdict and the evidence.
 
-    The verdict (at most one row) decides whether evidence is written; with no
-    prime suspect every output is empty and nothing fails.
+    Evidence is empty unless the verdict is suspicious, so a run never leaves that of an
+    earlier one in place; with no prime suspect every output is empty and nothing fails.
     """
     checkpoint_root(facts.sparkSession)
     # One pass over facts yields every reviewer's counts per summary opening; the
@@ -225,11 +226,9 @@ def fake_review_detection(facts: DataFrame, out_root: str, start=None, end=None,
         }
         verdict = suspects.cadence_verdict(history)
         paths["verdict"] = io.write_report_json(verdict, io.report_folder(out_root, "suspect_verdict", None, start, end))
-        if any(row.suspicious for row in verdict.collect()):
-            paths["evidence"] = io.write_report_json(
-                suspects.suspect_evidence(history, verdict),
-                io.report_folder(out_root, "suspect_evidence", None, start, end),
-            )
+        paths["evidence"] = io.write_report_json(
+            suspects.suspect_evidence(history, verdict), io.report_folder(out_root, "suspect_evidence", None, start, end)
+        )
         return paths
 
 
@@ -288,10 +287,21 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
         rank = F.row_number().over(Window.partitionBy("category").orderBy(F.col("n").desc(), F.col("title")))
         top = per_title.select("category", "title", "n", rank.alias("_rank")).where(F.col("_rank") <= k).drop("_rank")
         out["top_titles"] = _write_by_category(top, f"{out_root}/by_category_top_titles")
+        chosen = t.join(top.select("category", "title"), ["category", "title"], "left_semi")
+        for name, period in (("top_titles_yearly", "year"), ("top_titles_monthly", "month")):
+            counts = chosen.groupBy("category", "title", period).agg(F.sum("n").alias("n"))
+            out[name] = _write_by_category(counts, f"{out_root}/by_category_{name}")
     brand_fine = s.groupBy("category", "brand", "year", "month").agg(
         F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(22,2)").alias("sales")
     )
-    out["brand_sales_monthly"] = _write_by_category(brand_fine, f"{out_root}/by_category_brand_sales_monthly")
+    with _Persisted(brand_fine) as fine:
+        yearly = fine.groupBy("category", "brand", "year").agg(
+            F.sum("n").alias("n"), F.sum("sales").cast("decimal(22,2)").alias("sales")
+        )
+        with_price = yearly.withColumn("avg_price", C.mean_of("sales", "n"))
+        out["brand_sales"] = _write_by_category(with_price, f"{out_root}/by_category_brand_sales")
+        out["brand_sales_yearly"] = _write_by_category(yearly, f"{out_root}/by_category_brand_sales_yearly")
+        out["brand_sales_monthly"] = _write_by_category(fine, f"{out_root}/by_category_brand_sales_monthly")
     # Item lists per category: rows per (item, brand) and the item's mean price over
     # all its rows in the category; the window spans one item's few brand rows.
     per_item = s.groupBy("category", "item_id", "brand").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("_sales"))
@@ -308,11 +318,15 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
 # Folder column of per-category outputs: the category behind a fixed prefix, so an
 # empty category still gets a folder of its own. The rows keep ``category`` itself.
 CATEGORY_FOLDER = "category_folder"
+# Tasks, and so files, over which the rows of one category are spread.
+FILES_PER_CATEGORY = 8
 
 
 def _write_by_category(df: DataFrame, path: str) -> str:
     folder = F.concat(F.lit("c_"), F.col("category"))
-    df.withColumn(CATEGORY_FOLDER, folder).write.mode("overwrite").partitionBy(CATEGORY_FOLDER).json(path)
+    share = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_CATEGORY))
+    rows = df.withColumn(CATEGORY_FOLDER, folder).repartition(CATEGORY_FOLDER, share)
+    rows.write.mode("overwrite").partitionBy(CATEGORY_FOLDER).json(path)
     return path
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens import schemas
+from revlens.functions import columns as C
 from revlens.operators import brands, ingest, popularity, pricing, ratings, reviewers, scope, seasonality, suspects
 
 D = dt.date
@@ -58,6 +59,16 @@ def test_review_category_rules(spark):
     assert got == ["Kitchen_and_Dining", None, None, ""]
 
 
+def test_taxonomy_is_a_json_list_of_lists_of_strings(spark):
+    # Made-up taxonomy texts, the second half deliberately malformed.
+    good = ['[["a", "b"],["c"]]', "[]", "[[]]", ' [ [ "a\\"]" ] ] ', '[["' + "x" * 50_000 + '"]]', "[" + ",".join(['["a"]'] * 5_000) + "]"]
+    bad = ["[['a']]", '[["a"]] junk', '[["a"],null]', '[["a",1]]', '[["a"],]', '["a"]', "", "n/a"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    parsed = {r.text: r.paths for r in rows.select("text", C.taxonomy_paths("text").alias("paths")).collect()}
+    assert all(parsed[t] is not None for t in good)
+    assert all(parsed[t] is None for t in bad)
+
+
 def test_products_keep_empty_brand_and_flatten_taxonomy(spark):
     lines = spark.createDataFrame(
         [("P1", "Kettle", 19.99, "Acme", '[["a", "b"], ["c"]]'),

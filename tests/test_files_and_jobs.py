@@ -86,7 +86,8 @@ def test_report_families_and_detection_outputs(spark, sf001, scratch):
     assert glob.glob(f"{top['top_titles']}/*.csv")
     det = jobs.fake_review_detection(facts, scratch, "2003-01-01", "2015-12-31")
     verdict = reports.read_report_json(spark, det["verdict"], jobs.VERDICT_SCHEMA).collect()
-    assert len(verdict) == 1 and ("evidence" in det) == verdict[0].suspicious
+    evidence = reports.read_report_json(spark, det["evidence"], "reviewer_id string")
+    assert len(verdict) == 1 and (evidence.count() > 0) == verdict[0].suspicious
     history = suspects.suspect_history(facts, "2003-01-01", "2015-12-31")
     intervals = spark.read.json(det["intervals"])
     assert intervals.count() == history.count()
@@ -124,6 +125,33 @@ def test_per_category_item_lists_match_single_category_runs(spark, sf001, scratc
     assert got == want and got
 
 
+def test_detection_rerun_leaves_no_earlier_evidence(spark, sf001, scratch):
+    facts = catalog.facts(spark, sf001)
+    first = jobs.fake_review_detection(facts, scratch)
+    assert reports.read_report_json(spark, first["evidence"], "reviewer_id string").count() > 0
+    again = jobs.fake_review_detection(facts.limit(0), scratch)
+    assert again["evidence"] == first["evidence"]
+    assert reports.read_report_json(spark, again["evidence"], "reviewer_id string").count() == 0
+
+
+def test_per_category_series_match_single_category_runs(spark, sf001, scratch):
+    from revlens.operators import brands, popularity
+
+    facts = catalog.facts(spark, sf001)
+    scope = ("Kitchen_and_Dining", "2003-01-01", "2015-12-31")
+    paths = jobs.per_category_reports(facts, scratch, *scope[1:])
+    singles = {
+        "top_titles_yearly": popularity.top_titles_by_year(facts, *scope),
+        "top_titles_monthly": popularity.top_titles_by_month(facts, *scope),
+        "brand_sales": brands.brand_sales(facts, *scope),
+        "brand_sales_yearly": brands.brand_sales_by_year(facts, *scope),
+    }
+    for name, want in singles.items():
+        got = jobs.read_by_category(spark, paths[name], scope[0])
+        got = got.select(*(F.col(c).cast(want.schema[c].dataType) for c in want.columns))
+        assert bag(got) == bag(want) and got.count(), name
+
+
 def test_per_category_output_keeps_an_empty_category(spark, scratch):
     # Made-up facts of an empty category name next to a normal one.
     from decimal import Decimal
