@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import columns as C
+from revlens.operators.item_totals import item_totals, weighted_stats
 from revlens.operators.measures import by_n_then_key, ranked_slice, sales_stats
 from revlens.operators.scope import DateLike, scope_reviews
 
@@ -45,33 +46,34 @@ def brand_sales_by_year_month(facts: DataFrame, category=None, start: DateLike =
     return s.groupBy("brand", "year", "month").agg(*sales_stats()).orderBy(*order)
 
 
-def _items_by_brand(facts: DataFrame, category, start, end) -> DataFrame:
-    """Per (item, brand): rows and the item's mean price over all its scoped rows.
+def _items_by_brand(totals: DataFrame) -> DataFrame:
+    """Per (item, brand): rows and the item's mean price over all its rows.
 
-    Aggregating first leaves a handful of rows per item, so the window that
-    spreads the item's totals never holds an item's raw reviews, however hot.
+    The window that spreads the item's totals holds a handful of rows per item, however hot.
     """
-    s = scope_reviews(facts, category, start, end)
-    per = s.groupBy("item_id", "brand").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("_sales"))
+    per = totals.groupBy("item_id", "brand").agg(*weighted_stats())
     w = Window.partitionBy("item_id")
-    return per.select(
-        "item_id",
-        "brand",
-        "n",
-        C.mean_of(F.sum("_sales").over(w), F.sum("n").over(w)).alias("avg_price"),
-    )
+    return per.select("item_id", "brand", "n", C.mean_of(F.sum("sales").over(w), F.sum("n").over(w)).alias("avg_price"))
 
 
 def branded_items(facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Review counts per item and non-empty brand, with the item's overall mean price."""
-    items = _items_by_brand(facts, category, start, end)
-    return items.where(F.col("brand") != F.lit(UNBRANDED)).orderBy(*by_n_then_key("item_id", "brand"))
+    return branded_item_counts(item_totals(scope_reviews(facts, category, start, end)))
+
+
+def branded_item_counts(totals: DataFrame) -> DataFrame:
+    """``branded_items`` from totals per item."""
+    return _items_by_brand(totals).where(F.col("brand") != F.lit(UNBRANDED)).orderBy(*by_n_then_key("item_id", "brand"))
 
 
 def unbranded_items(facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Review counts of the unbranded rows per item, with the item's overall mean price."""
-    items = _items_by_brand(facts, category, start, end)
-    return items.where(F.col("brand") == F.lit(UNBRANDED)).orderBy(*by_n_then_key("item_id"))
+    return unbranded_item_counts(item_totals(scope_reviews(facts, category, start, end)))
+
+
+def unbranded_item_counts(totals: DataFrame) -> DataFrame:
+    """``unbranded_items`` from totals per item."""
+    return _items_by_brand(totals).where(F.col("brand") == F.lit(UNBRANDED)).orderBy(*by_n_then_key("item_id"))
 
 
 def brand_vs_unbranded(facts: DataFrame, category=None, start: DateLike = None, end: DateLike = None) -> DataFrame:

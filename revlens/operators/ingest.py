@@ -92,8 +92,8 @@ def quarantined_review_lines(lines: DataFrame) -> DataFrame:
     return lines.where(C.review_category("source_file").isNull())
 
 
-def products_from_lines(lines: DataFrame) -> DataFrame:
-    """Complete product rows with the taxonomy flattened to text.
+def products_with_paths(lines: DataFrame) -> DataFrame:
+    """Complete product rows with the taxonomy as a list of ``paths``.
 
     A line is kept when asin, title, price, brand and categories are all present
     and categories parses as a list of lists of strings. Empty brands survive.
@@ -110,10 +110,16 @@ def products_from_lines(lines: DataFrame) -> DataFrame:
         "title",
         C.to_cents("price").alias("price"),
         "brand",
-        C.taxonomy_text(paths).alias("categories"),
+        paths.alias("paths"),
     )
 
 
+def products_from_lines(lines: DataFrame) -> DataFrame:
+    """``products_with_paths`` with the taxonomy flattened to the text ``categories``."""
+    flat = C.taxonomy_text("paths").alias("categories")
+    return products_with_paths(lines).select("item_id", "title", "price", "brand", flat)
+
+
 def build_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row per review and matching product row: the table all analyses read.
 

@@ -67,3 +67,29 @@ def correlation_profile(pairs: DataFrame, category: str) -> DataFrame:
         .select(F.col("category_b").alias("other_category"), "corr")
         .orderBy(F.col("corr").desc_nulls_last(), "other_category")
     )
+
+
+def category_year_month_matrix(facts: DataFrame) -> DataFrame:
+    """Counts per calendar month and category, zeros included, with years kept apart.
+
+    ``shared`` marks months in which every category has reviews. Categories whose reviews all
+    lack a date count as categories too.
+    """
+    counts = facts.groupBy(
+        "category", F.year("review_date").cast("int").alias("year"), F.month("review_date").cast("int").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    # One row per month with a small map: its size is the number of categories.
+    categories = counts.select(F.collect_set("category")).scalar()
+    months = (
+        counts.where(F.col("year").isNotNull())
+        .groupBy("year", "month")
+        .agg(F.map_from_entries(F.collect_list(F.struct("category", "n"))).alias("found"))
+    )
+    rows = months.select("year", "month", "found", F.explode(categories).alias("category"))
+    return rows.select(
+        "year",
+        "month",
+        "category",
+        F.coalesce(F.try_element_at("found", F.col("category")), F.lit(0)).cast("bigint").alias("n"),
+        (F.size("found") == F.size(categories)).alias("shared"),
+    )

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import brands, ingest, popularity, pricing, ratings, reviewers, scope, seasonality, suspects
-from revlens.operators import approx
+from revlens.operators import affinity, approx, taxonomy, wording
+from revlens.operators import item_totals as totals
 from revlens.sources import tables
 
 # Default selections of the dashboards: the review period, the focus categories
@@ -36,6 +37,14 @@ def facts(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return ingest.facts_from_lines(tables.review_texts(spark, root), tables.product_meta(spark, root), start, end)
 
 
+def item_totals(spark: SparkSession, root: str, category=None, start=None, end=None) -> DataFrame:
+    """Review totals per item and product listing, summed before products are joined."""
+    reviews = ingest.reviews_from_lines(tables.review_texts(spark, root), start, end)
+    if category is not None:
+        reviews = reviews.where(F.col("category") == F.lit(category))
+    return totals.item_totals_from_reviews(reviews, ingest.products_from_lines(tables.product_meta(spark, root)))
+
+
 # Sources and preparation
 
 
@@ -104,7 +113,7 @@ def rating_by_title_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_net_score(spark: SparkSession, root: str) -> DataFrame:
-    return ratings.net_score_by_item(facts(spark, root))
+    return ratings.item_net_scores(item_totals(spark, root))
 
 
 def category_net_score(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +150,7 @@ def report_page(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_rating_by_item(spark: SparkSession, root: str) -> DataFrame:
-    return pricing.price_rating_by_item(facts(spark, root))
+    return pricing.item_price_profile(item_totals(spark, root))
 
 
 def price_rating_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -211,11 +220,11 @@ def brand_vs_unbranded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branded_items(spark: SparkSession, root: str) -> DataFrame:
-    return brands.branded_items(facts(spark, root, *PERIOD), BRAND_CATEGORY, *PERIOD)
+    return brands.branded_item_counts(item_totals(spark, root, BRAND_CATEGORY, *PERIOD))
 
 
 def unbranded_items(spark: SparkSession, root: str) -> DataFrame:
-    return brands.unbranded_items(facts(spark, root, *PERIOD), BRAND_CATEGORY, *PERIOD)
+    return brands.unbranded_item_counts(item_totals(spark, root, BRAND_CATEGORY, *PERIOD))
 
 
 def brand_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -255,9 +264,17 @@ def broadest_reviewer(spark: SparkSession, root: str) -> DataFrame:
     return reviewers.broadest_reviewer(facts(spark, root))
 
 
+def reviewer_activity_bands(spark: SparkSession, root: str) -> DataFrame:
+    return reviewers.reviewer_activity_bands(facts(spark, root, *PERIOD), *PERIOD)
+
+
 # Seasonal correlation
 
 
+def category_year_month_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return seasonality.category_year_month_matrix(facts(spark, root))
+
+
 def category_month_matrix(spark: SparkSession, root: str) -> DataFrame:
     return seasonality.category_month_matrix(facts(spark, root))
 
@@ -349,6 +366,30 @@ def prime_suspect_share(spark: SparkSession, root: str) -> DataFrame:
     return reviewers.reviewer_category_share(f, F.broadcast(suspect.select("reviewer_id")))
 
 
+# Taxonomy, wording and affinity
+
+
+def taxonomy_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    reviews = ingest.reviews_from_lines(tables.review_texts(spark, root))
+    return taxonomy.taxonomy_sales(reviews, ingest.products_with_paths(tables.product_meta(spark, root)))
+
+
+def copied_review_texts(spark: SparkSession, root: str) -> DataFrame:
+    return wording.copied_texts(tables.review_texts(spark, root))
+
+
+def complaint_words_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return wording.complaint_words(ingest.reviews_from_lines(tables.review_texts(spark, root)))
+
+
+def coordinated_reviewer_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.coordinated_reviewers(tables.app_ratings(spark, root))
+
+
+def items_liked_together(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.items_liked_together(tables.app_ratings(spark, root))
+
+
 # Approximate answers at scale
 
 
@@ -425,11 +466,30 @@ def brand_count_reports(spark: SparkSession, root: str) -> DataFrame:
     return reports.read_report_json(spark, paths["brand_vs_no_brand"], schema)
 
 
+def category_brand_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+
+    out = _run(spark, "category_brand_reports")
+    paths = jobs.category_brand_reports(facts(spark, root, *PERIOD), out, *PERIOD)
+    schema = "category string, brand string, year int, n bigint, sales decimal(22,2), avg_price double"
+    return jobs.read_by_category(spark, paths["brand_sales"], schema=schema)
+
+
+def category_top_title_reports(spark: SparkSession, root: str) -> DataFrame:
+    from revlens.plans import jobs
+    from revlens.sources import reports
+
+    out = _run(spark, "category_top_title_reports")
+    paths = jobs.category_top_title_reports(facts(spark, root, *PERIOD), out, *PERIOD)
+    schema = "category string, title string, year int, n bigint"
+    return reports.read_report_csv(spark, paths["top_titles_yearly"], schema).drop(jobs.CATEGORY_FOLDER)
+
+
 def item_price_tiers(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.price_tier_reports(facts(spark, root), _run(spark, "item_price_tiers"), "item")
+    paths = jobs.price_tier_reports(price_rating_by_item(spark, root), _run(spark, "item_price_tiers"), "item")
     profile = reports.read_report_json(spark, paths["item_price_profile"], jobs.PRICE_SCHEMA.format(key="item_id"))
     return pricing.price_tiers(profile)
 
@@ -438,7 +498,7 @@ def category_price_tiers(spark: SparkSession, root: str) -> DataFrame:
     from revlens.plans import jobs
     from revlens.sources import reports
 
-    paths = jobs.price_tier_reports(facts(spark, root), _run(spark, "category_price_tiers"), "category")
+    paths = jobs.price_tier_reports(price_rating_by_category(spark, root), _run(spark, "category_price_tiers"), "category")
     profile = reports.read_report_json(spark, paths["category_price_profile"], jobs.PRICE_SCHEMA.format(key="category"))
     return pricing.price_tiers(profile)
 

@@ -428,3 +428,76 @@ FROM facts GROUP BY 1, 2"""
 
 POPULARITY_REPORT_AS_DOUBLE = FACTS_PRELUDE + """
 SELECT category, count(*) AS n, CAST(sum(price) AS DOUBLE) AS sales FROM scoped GROUP BY category"""
+
+
+REVIEWER_ACTIVITY_BANDS = FACTS_PRELUDE + """, volumes AS (
+  SELECT reviewer_id, count(rating) AS volume, count(*) FILTER (WHERE rating = 5.0) AS fives FROM scoped GROUP BY 1
+), bands(low, high) AS (
+  VALUES (1, 1), (2, 5), (6, 10), (11, 20), (21, 50), (51, 100), (101, 200), (201, NULL))
+SELECT low, high, count(*), CAST(sum(volume) AS BIGINT), CAST(sum(fives) AS BIGINT), 100.0::DOUBLE * sum(fives) / sum(volume)
+FROM volumes JOIN bands ON volume >= low AND (high IS NULL OR volume <= high) GROUP BY low, high"""
+
+CATEGORY_YEAR_MONTH_MATRIX = FACTS_PRELUDE + """, months AS (
+  SELECT DISTINCT year(review_date) AS year, month(review_date) AS month FROM facts WHERE review_date IS NOT NULL
+), cells AS (
+  SELECT m.year, m.month, c.category, count(f.item_id) AS n
+  FROM months m CROSS JOIN (SELECT DISTINCT category FROM facts) c
+  LEFT JOIN facts f ON f.category = c.category AND year(f.review_date) = m.year AND month(f.review_date) = m.month
+  GROUP BY ALL)
+SELECT year, month, category, n, min(n) OVER (PARTITION BY year, month) > 0 AS shared FROM cells"""
+
+TAXONOMY_SALES_ROLLUP = FACTS_PRELUDE + """, listings AS (
+  SELECT asin AS item_id, CAST(price AS DECIMAL(12,2)) AS price, try(from_json(categories, '[["VARCHAR"]]')) AS paths
+  FROM product_meta WHERE title IS NOT NULL AND price IS NOT NULL AND brand IS NOT NULL
+), nodes AS (
+  SELECT item_id, price, unnest(list_distinct(flatten(list_transform(paths,
+           lambda p: list_transform(range(1, len(p) + 1), lambda i: array_to_string(p[1:i], ' > ')))))) AS path
+  FROM listings WHERE paths IS NOT NULL)
+SELECT path, count(*), CAST(sum(price) AS DECIMAL(22,2)), avg(rating) FROM reviews JOIN nodes USING (item_id) GROUP BY path"""
+
+COPIED_REVIEW_TEXTS = r"""
+SELECT min(reviewText), count(DISTINCT reviewerID), count(DISTINCT asin), count(*)
+FROM (SELECT *, lower(regexp_replace(reviewText, '[^\p{L}\p{Nd}]', '', 'g')) AS letters FROM review_texts)
+WHERE letters <> '' GROUP BY letters HAVING count(DISTINCT reviewerID) >= 2"""
+
+COMPLAINT_WORDS_BY_CATEGORY = FACTS_PRELUDE + r""", rated AS (
+  SELECT category, review_text, rating <= 2 AS low FROM reviews WHERE review_text IS NOT NULL AND rating IN (1, 2, 4, 5)
+), totals AS (
+  SELECT category, count(*) FILTER (WHERE low) AS all_low, count(*) FILTER (WHERE NOT low) AS all_high FROM rated GROUP BY 1
+), words AS (
+  SELECT category, low, unnest(list_distinct(list_transform(regexp_extract_all(review_text, '\p{L}+'), lambda w: lower(w)))) AS word
+  FROM rated
+), counts AS (
+  SELECT category, word, count(*) FILTER (WHERE low) AS n_low, count(*) FILTER (WHERE NOT low) AS n_high
+  FROM words GROUP BY 1, 2)
+SELECT category, word, n_low, n_high, 100.0::DOUBLE * n_low / all_low, 100.0::DOUBLE * n_high / nullif(all_high, 0)
+FROM counts JOIN totals USING (category) WHERE n_low > 0"""
+
+COORDINATED_REVIEWER_PAIRS = """
+WITH times AS (SELECT DISTINCT item_id, reviewer_id, rated_at FROM app_ratings WHERE rated_at IS NOT NULL)
+SELECT a.reviewer_id, b.reviewer_id, count(DISTINCT a.item_id)
+FROM times a JOIN times b ON a.item_id = b.item_id AND a.reviewer_id < b.reviewer_id
+ AND b.rated_at BETWEEN a.rated_at - INTERVAL 72 HOUR AND a.rated_at + INTERVAL 72 HOUR
+GROUP BY 1, 2 HAVING count(DISTINCT a.item_id) >= 4"""
+
+ITEMS_LIKED_TOGETHER = """
+WITH likes AS (SELECT DISTINCT reviewer_id, item_id FROM app_ratings WHERE rating >= 4
+), fans AS (SELECT item_id, count(*) AS fans FROM likes GROUP BY 1
+), pairs AS (
+  SELECT a.item_id, b.item_id AS other, count(*) AS both_like
+  FROM likes a JOIN likes b ON a.reviewer_id = b.reviewer_id AND a.item_id <> b.item_id GROUP BY 1, 2 HAVING count(*) >= 3
+), strengths AS (
+  SELECT p.*, CAST(both_like * both_like AS DOUBLE) / (f.fans * g.fans) AS strength
+  FROM pairs p JOIN fans f USING (item_id) JOIN fans g ON g.item_id = other
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY strength DESC, other) AS place FROM strengths)
+SELECT item_id, other, place, both_like, strength FROM ranked WHERE place <= 10"""
+
+CATEGORY_BRAND_REPORTS = FACTS_PRELUDE + """
+SELECT category, brand, year, count(*), CAST(sum(price) AS DECIMAL(22,2)), CAST(sum(price) AS DOUBLE) / count(*)
+FROM scoped GROUP BY 1, 2, 3"""
+
+CATEGORY_TOP_TITLE_REPORTS = FACTS_PRELUDE + """, leaders AS (
+  SELECT category, title FROM scoped GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, title) <= 10)
+SELECT category, title, year, count(*) FROM scoped JOIN leaders USING (category, title) GROUP BY 1, 2, 3"""

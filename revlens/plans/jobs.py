@@ -159,10 +159,9 @@ def brand_count_reports(facts: DataFrame, out_root: str, category=None, start=No
     return paths
 
 
-def price_tier_reports(facts: DataFrame, out_root: str, grain: str = "item", fraction: float = 0.75) -> dict[str, str]:
-    """The price profile of items or categories and its high and low tiers."""
-    profile_df = pricing.price_rating_by_item(facts) if grain == "item" else pricing.price_rating_by_category(facts)
-    with _Persisted(pricing.price_tiers(profile_df, fraction)) as tiers:
+def price_tier_reports(profile: DataFrame, out_root: str, grain: str = "item", fraction: float = 0.75) -> dict[str, str]:
+    """A price profile of items or categories (the ``grain``) and its high and low tiers."""
+    with _Persisted(pricing.price_tiers(profile, fraction)) as tiers:
         outputs = {
             f"{grain}_price_profile": (tiers.drop("tier"), f"{out_root}/{grain}_price_profile"),
             f"{grain}_high_price": (tiers.where(F.col("tier") == "high"), f"{out_root}/{grain}_high_price"),
@@ -284,24 +283,11 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
         out["avg_rating_monthly"] = _write_by_category(
             _roll_ratings(t, ["category", "title", "month"]), f"{out_root}/by_category_avg_rating_monthly"
         )
-        rank = F.row_number().over(Window.partitionBy("category").orderBy(F.col("n").desc(), F.col("title")))
-        top = per_title.select("category", "title", "n", rank.alias("_rank")).where(F.col("_rank") <= k).drop("_rank")
+        top = _top_of_category(per_title, k)
         out["top_titles"] = _write_by_category(top, f"{out_root}/by_category_top_titles")
-        chosen = t.join(top.select("category", "title"), ["category", "title"], "left_semi")
-        for name, period in (("top_titles_yearly", "year"), ("top_titles_monthly", "month")):
-            counts = chosen.groupBy("category", "title", period).agg(F.sum("n").alias("n"))
-            out[name] = _write_by_category(counts, f"{out_root}/by_category_{name}")
-    brand_fine = s.groupBy("category", "brand", "year", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(22,2)").alias("sales")
-    )
-    with _Persisted(brand_fine) as fine:
-        yearly = fine.groupBy("category", "brand", "year").agg(
-            F.sum("n").alias("n"), F.sum("sales").cast("decimal(22,2)").alias("sales")
-        )
-        with_price = yearly.withColumn("avg_price", C.mean_of("sales", "n"))
-        out["brand_sales"] = _write_by_category(with_price, f"{out_root}/by_category_brand_sales")
-        out["brand_sales_yearly"] = _write_by_category(yearly, f"{out_root}/by_category_brand_sales_yearly")
-        out["brand_sales_monthly"] = _write_by_category(fine, f"{out_root}/by_category_brand_sales_monthly")
+        for name, series in _top_title_series(t, top).items():
+            out[name] = _write_by_category(series, io.report_folder(out_root, name, "by_category", start, end))
+    out |= category_brand_reports(facts, out_root, start, end)
     # Item lists per category: rows per (item, brand) and the item's mean price over
     # all its rows in the category; the window spans one item's few brand rows.
     per_item = s.groupBy("category", "item_id", "brand").agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("_sales"))
@@ -315,6 +301,58 @@ def per_category_reports(facts: DataFrame, out_root: str, start=None, end=None,
     return out
 
 
+def _top_of_category(per_title: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("category").orderBy(F.col("n").desc(), F.col("title")))
+    return per_title.select("category", "title", "n", rank.alias("_rank")).where(F.col("_rank") <= k).drop("_rank")
+
+
+def _top_title_series(counts: DataFrame, top: DataFrame) -> dict[str, DataFrame]:
+    chosen = counts.join(top.select("category", "title"), ["category", "title"], "left_semi")
+    periods = {"top_titles_yearly": "year", "top_titles_monthly": "month"}
+    return {
+        name: chosen.groupBy("category", "title", period).agg(F.sum("n").alias("n")) for name, period in periods.items()
+    }
+
+
+def category_top_title_reports(facts: DataFrame, out_root: str, start=None, end=None, k: int = 10) -> dict[str, str]:
+    """Yearly and monthly counts (CSV) of each category's ``k`` most reviewed titles."""
+    counts = (
+        scope.scope_reviews(facts, None, start, end)
+        .groupBy("category", "title", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    with _Persisted(counts) as c:
+        per_title = c.groupBy("category", "title").agg(F.sum("n").alias("n"))
+        return {
+            name: io.write_report_csv(
+                _by_folder(series), io.report_folder(out_root, name, "by_category", start, end), partition=CATEGORY_FOLDER
+            )
+            for name, series in _top_title_series(c, _top_of_category(per_title, k)).items()
+        }
+
+
+def category_brand_reports(facts: DataFrame, out_root: str, start=None, end=None) -> dict[str, str]:
+    """Each category's brand-and-year report with mean prices, and its yearly and monthly brand series."""
+    brand_months = (
+        scope.scope_reviews(facts, None, start, end)
+        .groupBy("category", "brand", "year", "month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("price").cast("decimal(22,2)").alias("sales"))
+    )
+    with _Persisted(brand_months) as monthly:
+        yearly = monthly.groupBy("category", "brand", "year").agg(
+            F.sum("n").alias("n"), F.sum("sales").cast("decimal(22,2)").alias("sales")
+        )
+        outputs = {
+            "brand_sales": yearly.withColumn("avg_price", C.mean_of("sales", "n")),
+            "brand_sales_yearly": yearly,
+            "brand_sales_monthly": monthly,
+        }
+        return {
+            name: _write_by_category(rows, io.report_folder(out_root, name, "by_category", start, end))
+            for name, rows in outputs.items()
+        }
+
+
 # Folder column of per-category outputs: the category behind a fixed prefix, so an
 # empty category still gets a folder of its own. The rows keep ``category`` itself.
 CATEGORY_FOLDER = "category_folder"
@@ -322,17 +360,20 @@ CATEGORY_FOLDER = "category_folder"
 FILES_PER_CATEGORY = 8
 
 
-def _write_by_category(df: DataFrame, path: str) -> str:
+def _by_folder(df: DataFrame) -> DataFrame:
     folder = F.concat(F.lit("c_"), F.col("category"))
     share = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_CATEGORY))
-    rows = df.withColumn(CATEGORY_FOLDER, folder).repartition(CATEGORY_FOLDER, share)
-    rows.write.mode("overwrite").partitionBy(CATEGORY_FOLDER).json(path)
+    return df.withColumn(CATEGORY_FOLDER, folder).repartition(CATEGORY_FOLDER, share)
+
+
+def _write_by_category(df: DataFrame, path: str) -> str:
+    _by_folder(df).write.mode("overwrite").partitionBy(CATEGORY_FOLDER).json(path)
     return path
 
 
-def read_by_category(spark: SparkSession, path: str, category: str | None = None) -> DataFrame:
-    """Rows of a per-category output, for one category (only its folder is read) or all."""
-    rows = spark.read.json(path)
+def read_by_category(spark: SparkSession, path: str, category: str | None = None, schema: str | None = None) -> DataFrame:
+    """Rows of a JSON output kept by category, for one category (only its folder is read) or all."""
+    rows = (spark.read.schema(schema) if schema else spark.read).json(path)
     if category is not None:
         rows = rows.where(F.col(CATEGORY_FOLDER) == F.lit("c_" + category))
     return rows.drop(CATEGORY_FOLDER)
@@ -394,8 +435,8 @@ def nightly_report_refresh(
                 "top_titles": lambda: top_title_reports(facts, reports, None, start, end),
                 "brand": lambda: brand_effect_reports(facts, reports, None, start, end),
                 "brand_count": lambda: brand_count_reports(facts, reports, None, start, end),
-                "item_price": lambda: price_tier_reports(facts, reports, "item"),
-                "category_price": lambda: price_tier_reports(facts, reports, "category"),
+                "item_price": lambda: price_tier_reports(pricing.price_rating_by_item(facts), reports, "item"),
+                "category_price": lambda: price_tier_reports(pricing.price_rating_by_category(facts), reports, "category"),
                 "featured": lambda: featured_reviewer_reports(facts, reports),
                 "correlation": lambda: correlation_report(facts, reports),
                 "suspect": lambda: fake_review_detection(facts, reports, start, end),

@@ -57,14 +57,18 @@ def read_report_json(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).option("pathGlobFilter", "*.json").json(path)
 
 
-def write_report_csv(df: DataFrame, path: str, header: bool = False) -> str:
-    """Write a report as a CSV folder, replacing it; ``''`` and NULL stay distinct."""
+def write_report_csv(df: DataFrame, path: str, header: bool = False, partition: str | None = None) -> str:
+    """Write a report as a CSV folder, replacing it; ``''`` and NULL stay distinct.
+
+    With ``partition``, rows go to one subfolder per value of that column.
+    """
     escaped = {
         f.name: F.when(F.startswith(df[f.name], F.lit("\\")), F.concat(F.lit("\\"), df[f.name])).otherwise(df[f.name])
         for f in df.schema
         if isinstance(f.dataType, T.StringType)
     }
-    df.withColumns(escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+    writer = df.withColumns(escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower())
+    (writer.partitionBy(partition) if partition else writer).csv(path)
     return path
 
 

@@ -1,7 +1,7 @@
 """Readers of the landed tables stored as Parquet under one folder.
 
-A folder holds ``review_texts``, ``review_ratings`` and ``product_meta`` (one
-Parquet dataset each). Readers return lazy DataFrames, so column pruning and
+A folder holds ``review_texts``, ``review_ratings``, ``product_meta`` and
+``app_ratings`` (one Parquet dataset each). Readers return lazy DataFrames, so column pruning and
 filters reach the Parquet scan.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 REVIEW_TEXTS = "review_texts"
 REVIEW_RATINGS = "review_ratings"
 PRODUCT_META = "product_meta"
+APP_RATINGS = "app_ratings"
 
 
 def table_path(root: str, name: str) -> str:
@@ -35,3 +36,8 @@ def review_ratings(spark: SparkSession, root: str) -> DataFrame:
 def product_meta(spark: SparkSession, root: str) -> DataFrame:
     """Product metadata lines, repeats included."""
     return read_table(spark, root, PRODUCT_META)
+
+
+def app_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Star ratings given in the mobile app, repeats included."""
+    return read_table(spark, root, APP_RATINGS)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("review_texts", "review_ratings", "product_meta")
+TABLES = ("review_texts", "review_ratings", "product_meta", "app_ratings")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -70,6 +70,15 @@ PAIRS = {
     "evidence_breakdown": catalog_sql.EVIDENCE_BREAKDOWN,
     "interval_drilldown": catalog_sql.INTERVAL_DRILLDOWN,
     "all_suspects_cadence": catalog_sql.ALL_SUSPECTS_CADENCE,
+    "category_brand_reports": catalog_sql.CATEGORY_BRAND_REPORTS,
+    "category_top_title_reports": catalog_sql.CATEGORY_TOP_TITLE_REPORTS,
+    "category_year_month_matrix": catalog_sql.CATEGORY_YEAR_MONTH_MATRIX,
+    "complaint_words_by_category": catalog_sql.COMPLAINT_WORDS_BY_CATEGORY,
+    "coordinated_reviewer_pairs": catalog_sql.COORDINATED_REVIEWER_PAIRS,
+    "copied_review_texts": catalog_sql.COPIED_REVIEW_TEXTS,
+    "items_liked_together": catalog_sql.ITEMS_LIKED_TOGETHER,
+    "reviewer_activity_bands": catalog_sql.REVIEWER_ACTIVITY_BANDS,
+    "taxonomy_sales_rollup": catalog_sql.TAXONOMY_SALES_ROLLUP,
 }
 
 # Sets with rows a query must not return empty (two empty results match trivially).

@@ -59,6 +59,20 @@ def test_windows_run_over_aggregates_only(spark, sf0001):
         assert window_at == -1 or aggregate_at > window_at
 
 
+@pytest.mark.parametrize(
+    "name", ["item_net_score", "price_rating_by_item", "price_threshold", "branded_items", "unbranded_items", "taxonomy_sales_rollup"]
+)
+def test_reviews_are_summed_per_item_before_the_product_join(spark, sf0001, name):
+    text = getattr(catalog, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    lines = text.splitlines()
+    scans = [i for i, line in enumerate(lines) if "reviewerID#" in line and "Relation" in line]
+    joins = [i for i, line in enumerate(lines) if "Join Inner" in line]
+    assert scans and joins
+    for scan in scans:
+        join = max(i for i in joins if i < scan)
+        assert any("Aggregate" in line for line in lines[join:scan])
+
+
 def test_period_reaches_the_landed_scan(spark, sf0001):
     old = spark.conf.get("spark.sql.maxMetadataStringLength")
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
