@@ -36,6 +36,19 @@ def test_line_rules_equal_brute_force_and_reject_boilerplate(spark):
     assert not any(found[i].kept for i in range(20, 45)) and all(found[i].kept for i in range(20) if not found[i].base_failed)
 
 
+def test_pages_of_shared_lines_are_rejected_whatever_else_they_hold(spark):
+    notice = "We and our partners store cookies on your device to show you what you may like"
+    footer = "All texts and pictures on these pages belong to their owners and may not be copied"
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnopqr"]
+    own = [" ".join(words[i : i + 12]) for i in range(25)]
+    rows = [(i, f"{notice}\n{own[i][:5]}\n{footer}", "two lines", "") for i in range(25)]
+    rows += [(100 + i, notice, "one line", "") for i in range(25)] + [(None, notice, "no ids", "")] * 25
+    rows += [(200 + i, f"{own[i]}\n{footer}", "few pages", "") for i in range(20)] + [(300, notice, "one id", "")] * 25
+    found = line_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    kept = {r.doc_id for r in found if r.kept}
+    assert len(found) == len(rows) and kept == {*range(200, 220), 300}
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "a", "b", None, "c"]), "") for i in range(4000)]
