@@ -57,9 +57,11 @@ def repeated_spans(documents: DataFrame, length: int = 100, gram: int = 24) -> D
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("passage", "doc_id", "row", "start")
     before = F.lag(F.struct("passage", "doc_id", "row", "start")).over(in_order)
+    again = (F.col("before.row") == F.col("row")) & (F.col("before.start") == F.col("start"))
     passages = passages.withColumn("before", before).withColumn("last", F.max("passage").over(same_anchor))
     passages = passages.withColumn("first", F.min("passage").over(same_anchor))
     repeated = F.col("known") | F.coalesce(F.col("before.passage") == F.col("passage"), F.lit(False))
+    passages = passages.where(~F.coalesce(again, F.lit(False)))  # an identical row has the same passages
     passages = passages.withColumn("repeated", repeated).where("repeated or first <> last")
     passages = tables.store(passages.select("doc_id", "row", "start", "n", "anchor", "repeated"))
 
@@ -108,15 +110,19 @@ def _passages(block: Block, length: int, gram: int) -> tuple[np.ndarray, ...]:
 
 
 def _settle_repeats(passages: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Mark passages that an earlier document of the batch has too, and deal them out by row.
+    """Mark passages that stand earlier in the batch too, and deal them out by row.
 
     Of a passage that very many documents share, only one per batch then meets the others.
+    Identical rows are one document, so their passages are taken once.
     """
     doc_id = passages.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
     row, start, passage = (passages.column(c).to_numpy() for c in ("row", "start", "passage"))
     order = np.lexsort((start, row, doc_id))
+    fresh = np.append(True, (np.diff(row[order]) != 0) | (np.diff(start[order]) != 0))[: len(order)]
+    order = order[fresh]
+    passages, row, start, passage = passages.take(order), row[order], start[order], passage[order]
     known = np.ones(len(order), bool)
-    known[order[np.unique(passage[order], return_index=True)[1]]] = False
+    known[np.unique(passage, return_index=True)[1]] = False
     alone = mix(row.view(np.uint64) + start.astype(np.uint64)).view(np.int64)
     anchor = np.where(known, alone, passages.column("anchor").to_numpy())
     at = passages.schema.get_field_index("anchor")

@@ -63,6 +63,19 @@ def test_repeated_spans_equal_brute_force(documents):
     assert {r.doc_id: bytes(r.kept) for r in repeated_spans(documents).collect()} == want
 
 
+@pytest.mark.parametrize("partitions", [1, 6])
+def test_identical_rows_are_one_document(spark, partitions):
+    rng = random.Random(4)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = text(30)
+    first, second, without_id = text(40) + passage, passage + text(40), text(50)
+    rows = [(1, first), (2, second), (None, without_id)] * 3
+    rows = spark.createDataFrame(rows, "doc_id long, text string").repartition(partitions)
+    kept = [(r.doc_id, bytes(r.kept).decode()) for r in repeated_spans(rows).collect()]
+    want = [(1, first), (2, second[len(passage) :]), (None, without_id)]
+    assert sorted(kept, key=str) == sorted(want * 3, key=str)
+
+
 def test_contamination_equals_brute_force(spark, documents):
     texts = {i: t for i, t, *_ in made_up_documents()}
     items = [(1, " ".join(texts[40].split()[55:90])), (2, "the THE the"), (3, None), (4, "!?"), (5, "one"), (5, "one"), (None, "two words")]
