@@ -46,20 +46,23 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = (
     """Allow or block every URL of ``pages`` (page_id, url).
 
     The longest fitting rule decides. Other URLs are judged by gradient-boosted trees over
-    lexical features, trained on ``labelled`` (url, verdict), of which at most ``most_rows``
-    are used, picked by hash. If those all have one verdict it holds for all, and without
-    any the rest is allowed. Null and odd URLs are judged like others.
+    lexical features and by how often ``labelled`` (url, verdict) blocks their host's suffix
+    and first section. These shares count all labelled rows. The trees are trained on at most
+    ``most_rows`` distinct URLs with their verdicts, picked by hash and weighted by their
+    rows. If those all have one verdict it holds for all, and without any the rest is
+    allowed. Null and odd URLs are judged like others.
 
     Returns page_id, host, path, rule, verdict, one row per input row. Ids may repeat or be
     null; other columns are ignored.
     """
     tables = RunTables(pages.sparkSession, "urls")
     known = labelled.where("verdict in ('allow', 'block')").select("url", (F.col("verdict") == "block").cast("double").alias("label"))
+    known = tables.store(known.groupBy("url", "label").agg(F.count("*").cast("double").alias("rows")))
+    shares = known.select("label", "rows", *_groups(F.col("url")))
+    rate = (F.sum(F.col("label") * F.col("rows")) + 1) / (F.sum("rows") + 2)
+    suffixes = tables.store(shares.groupBy("suffix").agg(rate.alias("suffix_blocked")))
+    sections = tables.store(shares.groupBy("section").agg(rate.alias("section_blocked")))
     known = tables.store(known.orderBy(F.xxhash64("url"), "url", "label").limit(most_rows))
-    shares = known.select("label", *_groups(F.col("url")))
-    rate = (F.sum("label") + 1) / (F.count("*") + 2)
-    suffixes = shares.groupBy("suffix").agg(rate.alias("suffix_blocked"))
-    sections = shares.groupBy("section").agg(rate.alias("section_blocked"))
     kinds = [r[0] for r in known.select("label").distinct().collect()]
 
     host, path = url_parts(F.col("url"))
@@ -67,8 +70,8 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[Rule] = (
     parts = parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
     if len(kinds) == 2:
         assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        training = assemble.transform(_features(known, suffixes, sections)).select("features", "label")
-        model = GBTClassifier(maxIter=15, maxDepth=4, seed=7).fit(tables.store(training))
+        training = assemble.transform(_features(known, suffixes, sections)).select("features", "label", "rows")
+        model = GBTClassifier(maxIter=15, maxDepth=4, seed=7, weightCol="rows").fit(tables.store(training))
         judged = model.transform(assemble.transform(_features(parts, suffixes, sections)))
         learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")
     else:

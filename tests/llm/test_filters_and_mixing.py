@@ -91,6 +91,17 @@ def test_urls_follow_longest_rule_then_trees(spark):
     assert (found[0].verdict, found[1].verdict, found[90].verdict, found[91].verdict) == ("allow", "block", "block", "allow")
 
 
+def test_url_shares_count_all_labelled_rows(spark):
+    """Only their suffixes tell these URLs apart, and there are more of them than sampled URLs."""
+    rng = random.Random(6)
+    verdicts = [rng.choice(["allow", "block"]) for _ in range(200)]
+    labelled = [(f"http://site{i:04}.x{i % 200:03}/p", verdicts[i % 200]) for i in range(1000)]
+    pages = spark.createDataFrame([(i, f"http://site{5000 + i}.x{i:03}/p") for i in range(200)], "page_id long, url string")
+    labelled = spark.createDataFrame(labelled + labelled[:20] * 50, "url string, verdict string")
+    found = filter_urls(pages, labelled, [Rule("block", "bad.org", "/")], most_rows=40).collect()
+    assert {r.page_id: r.verdict for r in found} == dict(enumerate(verdicts))
+
+
 def test_licenses(spark):
     rows = [
         "Text. Released under the MIT License. CC-BY 4.0; general  public license", "the mit of license under", None, "ALL RIGHTS\nreserved all rights reserved",
