@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm import (
     decontamination,
+    hard_negatives,
     license_scan,
     line_rules,
     mixing,
@@ -104,3 +105,14 @@ def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases and notices of every document."""
     found = license_scan.scan_licenses(_table(spark, root, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def mined_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector and its nearest rows of one label, the nearest fit rows of other labels.
+
+    Every seventh row moves to the next of ten labels first, so that mining meets labels that
+    disagree with the vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
