@@ -18,6 +18,7 @@ from revlens.llm import (
     mixing,
     near_duplicates,
     quality_model,
+    secret_scan,
     suffix_dedup,
     toxicity,
     url_filter,
@@ -116,3 +117,13 @@ def mined_hard_negatives(spark: SparkSession, root: str) -> DataFrame:
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = _table(spark, root, "embeddings").select("vec_id", F.col("embedding").alias("vector"), label.alias("label"))
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Places of credentials in every document, with counts and a digest of the general kinds."""
+    found = secret_scan.scan_secrets(_table(spark, root, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    general = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(joined(general), 256).alias("base_sha256"), joined("spans").alias("spans"))
