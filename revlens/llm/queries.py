@@ -7,6 +7,8 @@ digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from revlens.llm import (
     quality_model,
     secret_scan,
     suffix_dedup,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -127,3 +130,16 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     general = F.filter("spans", lambda s: s["kind"].isin(kinds))
     return found.select("doc_id", *counts, F.sha2(joined(general), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document, and how common their links are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of the setting TOKENIZER_DIR.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rated = token_alignment.rate_links(aligned.select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
