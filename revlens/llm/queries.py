@@ -127,9 +127,9 @@ def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
     found = secret_scan.scan_secrets(_table(spark, root, "documents"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = [rule.kind for rule in secret_scan.GENERAL_RULES]
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    general = F.filter("spans", lambda s: s["kind"].isin(kinds))
-    return found.select("doc_id", *counts, F.sha2(joined(general), 256).alias("base_sha256"), joined("spans").alias("spans"))
+    of = lambda *wanted: F.filter("spans", lambda s: s["kind"].isin(*wanted))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(of(*kinds)), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
 def aligned_tokens(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:

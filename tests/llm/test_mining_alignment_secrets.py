@@ -1,5 +1,6 @@
 """Hard negatives, token alignment and secret scans against plain versions on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.automata import compile_patterns, matches
 from revlens.llm.hard_negatives import hard_negatives
+from revlens.llm.queries import documents_with_secrets
 from revlens.llm.secret_scan import GENERAL_RULES, SERVICE_RULES, scan_secrets
 from revlens.llm.token_alignment import align_tokens, rate_links
 
@@ -165,3 +167,21 @@ def test_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert scan_secrets(none).count() == 0
     assert rate_links(align_tokens(none, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")).count() == 0
+
+
+def test_secret_report_equals_separate_searches(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    found = {r.doc_id: r for r in documents_with_secrets(spark, root).collect()}
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    total = 0
+    for doc_id, text in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").distinct().collect():
+        text = text or ""
+        spans = [(m.start(), 0, m.end()) for m in assign.finditer(text) if len(m[2]) >= 6]
+        spans += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        spans += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
+        joined = ",".join(f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans))
+        row = found[doc_id]
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s[1] == kind for s in spans) for kind in range(3)]
+        total += len(spans)
+    assert total > 10
