@@ -115,8 +115,8 @@ class _Tokenizer:
         self.sizes = np.array([len(t) for t in self.tokens])
         self.spaced = np.array([t.startswith(b" ") for t in self.tokens])
 
-    def spells(self, ids: list[int], text: str) -> bool:
-        return b"".join(map(self.tokens.__getitem__, ids)) == b" " + text.encode()
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join(map(self.tokens.__getitem__, ids)) == b" " + text
 
 
 def _byte_tokenizer(definition: str) -> _Tokenizer:
@@ -150,6 +150,8 @@ class _Aligner:
 
     def __init__(self, a: _Tokenizer, b: _Tokenizer):
         self.a, self.b = a, b
+        self.n_ids = max(len(a.tokens), len(b.tokens))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
         self.forget()
 
     def forget(self) -> None:
@@ -160,10 +162,12 @@ class _Aligner:
 
     def align(self, block: Block) -> dict[str, pa.Array]:
         data, at = block.data.tobytes(), block.offsets.tolist()
-        texts = [data[a:b].decode() for a, b in zip(at, at[1:])]
+        spelled = [data[a:b] for a, b in zip(at, at[1:])]
+        texts = [text.decode() for text in spelled]
+        # A byte-level vocabulary always spells its text; pieces may not.
         tokens = [
-            (ids_a, ids_b) if text and self.a.spells(ids_a, text) and self.b.spells(ids_b, text) else ([], [])
-            for text, ids_a, ids_b in zip(texts, self.a.encode(texts), self.b.encode(texts))
+            (ids_a, ids_b) if text and self.b.spells(ids_b, text) else ([], [])
+            for text, ids_a, ids_b in zip(spelled, self.a.encode(texts), self.b.encode(texts))
         ]
         n_a, n_b = (np.array([len(ids[side]) for ids in tokens], np.int64) for side in (0, 1))
         ids_a, ids_b = (np.fromiter(chain.from_iterable(ids[side] for ids in tokens), np.int64) for side in (0, 1))
@@ -200,9 +204,11 @@ class _Aligner:
         # The ids of the second tokenizer are marked, so that a key has one reading only.
         raw_a, raw_b = ids_a.astype(np.uint32).tobytes(), (ids_b | 1 << 31).astype(np.uint32).tobytes()
         at_a, at_b, known = (cuts_a * 4).tolist(), (cuts_b * 4).tolist(), self.known
-        windows = np.fromiter(
-            (known.setdefault(raw_a[a:c] + raw_b[b:d], len(known)) for a, c, b, d in zip(at_a, at_a[1:], at_b, at_b[1:])), np.int64
-        )
+        keys = [raw_a[a:c] + raw_b[b:d] for a, c, b, d in zip(at_a, at_a[1:], at_b, at_b[1:])]
+        for key in keys:
+            if key not in known:
+                known[key] = len(known)
+        windows = np.fromiter(map(known.__getitem__, keys), np.int64, len(keys))
         new, where = np.unique(windows, return_index=True)
         where = where[new >= len(self.groups)]
         if len(where):
@@ -225,13 +231,14 @@ class _Aligner:
 
         closing = (ends_a[a] == ends) & (ends_b[b] == ends)
         group_a, group_b = np.searchsorted(ends[closing], ends_a), np.searchsorted(ends[closing], ends_b)
-        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
-        texts = np.concatenate([ids_a, ids_b])[order].astype(str).tolist()
-        side = np.concatenate([group_a * 2, group_b * 2 + 1])[order]
-        marks = np.where(side[1:] == side[:-1], ",", np.where(side[:-1] % 2 == 0, "|", ";")).tolist() + [";"]
+        side = np.concatenate([group_a * 2, group_b * 2 + 1])
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        # Ids of one side are parted by commas; a bar follows the first side, a semicolon the second.
+        mark = np.append(np.where(side[1:] == side[:-1], 0, 1 + side[:-1] % 2), 2)
+        pieces = list(map(self.written.__getitem__, (np.concatenate([ids_a, ids_b])[order] + mark * self.n_ids).tolist()))
         last_group = np.searchsorted(ends[closing], ends_a[last_a])
         bounds = np.append(0, np.searchsorted(side, last_group * 2 + 1, side="right")).tolist()
-        pieces = [text + mark for text, mark in zip(texts, marks)]
         self.groups += ["".join(pieces[i:j])[:-1] for i, j in zip(bounds, bounds[1:])]
         self.n_groups = np.concatenate([self.n_groups, np.diff(np.append(-1, last_group))])
 
