@@ -5,6 +5,7 @@ in a checkpoint folder, so a stopped query resumes where it left off:
 
 - ``start_review_ingest`` reads each micro-batch once and appends its categorised
   rows and its quarantined lines, each into a folder named by the batch id.
+- ``start_line_dedup`` passes re-delivered lines on only once.
 - The counting queries write one small partial aggregate per micro-batch into a
   folder named by the batch id, and readers add the partials up. The partials are
   tiny compared with the lines, and no state grows in the query. ``roll_up_partials``
@@ -69,6 +70,23 @@ def start_review_ingest(lines: DataFrame, rows_out: str, quarantine_out: str, ch
     return [_trigger(lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), once).start()]
 
 
+def start_line_dedup(lines: DataFrame, out: str, checkpoint: str, days: int = 7, once: bool = True) -> StreamingQuery:
+    """Append every review line to ``out`` once, although copies of it land up to ``days`` days after the first.
+
+    Copies are equal in all columns but ``landed_at``, NULL being equal to NULL. A digest of
+    each line is remembered until no copy can land in time any more, also across restarts.
+    Lines must land in the order of ``landed_at``, give or take ``days`` days.
+    """
+    content = F.to_json(F.struct(*(c for c in lines.columns if c != "landed_at")), {"ignoreNullFields": "false"})
+    seen_once = (
+        lines.withColumn("line_digest", F.unhex(F.sha2(content, 256)))
+        .withWatermark("landed_at", f"{days} days")
+        .dropDuplicatesWithinWatermark(["line_digest"])
+        .drop("line_digest")
+    )
+    return _trigger(seen_once.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint), once).start()
+
+
 def start_partial_counts(
     lines: DataFrame, summarise: Callable[[DataFrame], DataFrame], out: str, checkpoint: str, once: bool = True
 ) -> StreamingQuery:
