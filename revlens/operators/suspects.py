@@ -54,60 +54,37 @@ def candidate_reviews(
     return dated_facts(facts, start, end).join(cands, "reviewer_id", "left_semi")
 
 
-def summary_openings(facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10) -> DataFrame:
-    """Per (reviewer, opening of the summary): rows, rated rows and five-star rows.
+def candidate_openings(facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, **thresholds) -> DataFrame:
+    """How often each suspect candidate opens a summary the same way: reviewer_id, prefix, n.
 
-    The profile, the candidates, the dominant opening and the prime suspect all
-    follow from this one aggregate, so the chain needs a single pass over facts.
-    A NULL summary gives a NULL opening, which counts for the profile only.
+    Candidates come first, so that nothing is kept of all other reviewers but their profile.
+    NULL summaries have no opening.
     """
-    return dated_facts(facts, start, end).groupBy("reviewer_id", C.summary_prefix("summary", length).alias("prefix")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("rating").alias("rated"),
-        F.count_if(F.col("rating") == F.lit(FIVE_STARS)).alias("fives"),
-    )
-
-
-def profile_of(openings: DataFrame) -> DataFrame:
-    """``five_star_profile`` from the per-opening counts."""
-    agg = openings.groupBy("reviewer_id").agg(F.sum("rated").alias("n"), F.sum("fives").alias("n_five"))
-    return agg.where(F.col("n_five") > 0).select("reviewer_id", "n", "n_five", C.pct("n_five", "n").alias("pct_five"))
-
-
-def dominant_prefix_of(openings: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row: the opening candidates use most (ties to the smallest) and its count."""
-    used = openings.where(F.col("prefix").isNotNull()).join(candidates.select("reviewer_id"), "reviewer_id", "left_semi")
-    counts = used.groupBy("prefix").agg(F.sum("rows").alias("n"))
-    return ranked_slice(counts, [F.col("n").desc(), F.col("prefix").asc()], 1)
-
-
-def prime_of(openings: DataFrame, candidates: DataFrame, dominant: DataFrame) -> DataFrame:
-    """One row: the candidate with most rows opening with the dominant opening."""
-    used = openings.join(candidates.select("reviewer_id"), "reviewer_id", "left_semi")
-    hits = used.join(F.broadcast(dominant.select("prefix")), "prefix").select(
-        "reviewer_id", "prefix", F.col("rows").alias("n")
-    )
-    return ranked_slice(hits, [F.col("n").desc(), F.col("reviewer_id").asc()], 1).select("reviewer_id", "prefix", "n")
+    written = candidate_reviews(facts, start, end, **thresholds).where(F.col("summary").isNotNull())
+    return written.groupBy("reviewer_id", C.summary_prefix("summary", length).alias("prefix")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def dominant_summary_prefix(
-    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, openings: DataFrame | None = None, **thresholds
+    facts: DataFrame, start: DateLike = None, end: DateLike = None, openings: DataFrame | None = None, **options
 ) -> DataFrame:
-    """One row: the commonest first ``length`` characters of candidates' summaries and its count.
+    """One row: the commonest opening of candidates' summaries and its count; none if nobody qualifies.
 
-    NULL summaries are ignored; ties go to the smallest prefix. No row when nobody qualifies.
+    Ties go to the smallest opening. ``openings`` are stored ``candidate_openings``; without
+    them, they are counted with ``options``.
     """
-    o = openings if openings is not None else summary_openings(facts, start, end, length)
-    return dominant_prefix_of(o, suspect_candidates(profile_of(o), **thresholds))
+    openings = openings or candidate_openings(facts, start, end, **options)
+    counts = openings.groupBy("prefix").agg(F.sum("n").alias("n"))
+    return ranked_slice(counts, [F.col("n").desc(), F.col("prefix").asc()], 1)
 
 
 def prime_suspect(
-    facts: DataFrame, start: DateLike = None, end: DateLike = None, length: int = 10, openings: DataFrame | None = None, **thresholds
+    facts: DataFrame, start: DateLike = None, end: DateLike = None, openings: DataFrame | None = None, **options
 ) -> DataFrame:
-    """One row: the candidate with the most summaries opening with the dominant prefix."""
-    o = openings if openings is not None else summary_openings(facts, start, end, length)
-    candidates = suspect_candidates(profile_of(o), **thresholds)
-    return prime_of(o, candidates, dominant_prefix_of(o, candidates))
+    """One row: the candidate with the most summaries that open with the dominant opening."""
+    openings = openings or candidate_openings(facts, start, end, **options)
+    dominant = dominant_summary_prefix(facts, openings=openings)
+    hits = openings.join(F.broadcast(dominant.select("prefix")), "prefix")
+    return ranked_slice(hits, [F.col("n").desc(), F.col("reviewer_id").asc()], 1).select("reviewer_id", "prefix", "n")
 
 
 def reviews_of(facts: DataFrame, reviewers: DataFrame) -> DataFrame:

@@ -307,11 +307,11 @@ def suspect_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _openings(spark: SparkSession, root: str, f: DataFrame) -> DataFrame:
-    """Per-opening counts of the period, checkpointed so the chain's picks read them once."""
+    """The candidates' openings in the period, checkpointed so that both picks read them."""
     from revlens.plans.workspace import checkpoint_root
 
     checkpoint_root(spark)
-    return suspects.summary_openings(f, *PERIOD).checkpoint()
+    return suspects.candidate_openings(f, *PERIOD).checkpoint()
 
 
 def dominant_summary_prefix(spark: SparkSession, root: str) -> DataFrame:

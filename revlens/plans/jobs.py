@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from revlens import schemas
 from revlens.functions import columns as C
 from revlens.operators import brands, ingest, popularity, pricing, reviewers, scope, seasonality, suspects
-from revlens.operators.measures import by_n_then_key
+from revlens.operators.measures import by_n_then_key, ranked_slice
 from revlens.plans.workspace import checkpoint_root
 from revlens.sources import reports as io
 
@@ -107,13 +107,12 @@ def popularity_reports(facts: DataFrame, out_root: str, start=None, end=None) ->
 def top_title_reports(facts: DataFrame, out_root: str, category=None, start=None, end=None, k: int = 10) -> dict[str, str]:
     """The top titles and their yearly and monthly counts; CSV for one category, JSON for all."""
     write = (lambda df, p: io.write_report_csv(df, p)) if category is not None else io.write_report_json
-    scoped = scope.scope_reviews(facts, category, start, end)
-    with _Persisted(popularity.top_titles(facts, category, start, end, k)) as top:
-        chosen = scoped.join(F.broadcast(top.select("title")), "title", "left_semi")
+    with _Persisted(popularity.title_periods(facts, category, start, end)) as periods:
+        titles = periods.groupBy("title").agg(F.sum("n").alias("n"))
         out = {
-            "top_titles": top,
-            "top_titles_yearly": chosen.groupBy("title", "year").agg(F.count(F.lit(1)).alias("n")),
-            "top_titles_monthly": chosen.groupBy("title", "month").agg(F.count(F.lit(1)).alias("n")),
+            "top_titles": ranked_slice(titles, by_n_then_key("title"), k),
+            "top_titles_yearly": popularity.top_title_series(periods, "year", k),
+            "top_titles_monthly": popularity.top_title_series(periods, "month", k),
         }
         return _write_each(
             {name: (df, io.report_folder(out_root, name, category, start, end)) for name, df in out.items()}, write
@@ -172,12 +171,13 @@ def price_tier_reports(profile: DataFrame, out_root: str, grain: str = "item", f
 
 def featured_reviewer_reports(facts: DataFrame, out_root: str) -> dict[str, str]:
     """Category splits of the most active, the biggest-spending and the broadest reviewer."""
-    outputs = {
-        "most_active": (reviewers.most_active_reviewer(facts), f"{out_root}/featured_most_active"),
-        "top_spender": (reviewers.top_spending_reviewer(facts), f"{out_root}/featured_top_spender"),
-        "broadest": (reviewers.broadest_reviewer(facts), f"{out_root}/featured_broadest"),
-    }
-    return _write_each(outputs, io.write_report_json)
+    with _Persisted(reviewers.reviewer_categories(facts)) as splits:
+        outputs = {
+            "most_active": (reviewers.most_active_reviewer(facts, splits), f"{out_root}/featured_most_active"),
+            "top_spender": (reviewers.top_spending_reviewer(facts, splits), f"{out_root}/featured_top_spender"),
+            "broadest": (reviewers.broadest_reviewer(facts, splits), f"{out_root}/featured_broadest"),
+        }
+        return _write_each(outputs, io.write_report_json)
 
 
 def correlation_pairs(facts: DataFrame) -> DataFrame:
@@ -208,11 +208,9 @@ def fake_review_detection(facts: DataFrame, out_root: str, start=None, end=None,
     earlier one in place; with no prime suspect every output is empty and nothing fails.
     """
     checkpoint_root(facts.sparkSession)
-    # One pass over facts yields every reviewer's counts per summary opening; the
-    # checkpoint stores it in the shared folder, so the candidate, opening and
-    # suspect picks read it instead of scanning facts again.
-    openings = suspects.summary_openings(facts, start, end).checkpoint()
-    suspect = suspects.prime_suspect(facts, start, end, openings=openings, **options)
+    # The openings of the candidates alone are stored; both picks read them.
+    openings = suspects.candidate_openings(facts, start, end, **options).checkpoint()
+    suspect = suspects.prime_suspect(facts, openings=openings)
     history_df = suspects.suspect_history(facts, start, end, suspect=suspect)
     with _Persisted(history_df) as history:
         paths = {

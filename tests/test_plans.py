@@ -116,3 +116,16 @@ def test_hot_item_partition_is_split_when_products_are_not_broadcast(spark):
             else:
                 spark.conf.set(k, v)
     assert "SortMergeJoin(skew=true)" in text
+
+
+@pytest.mark.parametrize("name", ["most_active_reviewer", "top_spending_reviewer", "broadest_reviewer", "top_titles_by_year", "top_titles_by_month"])
+def test_reviews_are_read_once(spark, sf0001, name):
+    text = getattr(catalog, name)(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("reviewerID#" in line and "Relation" in line for line in text.splitlines()) == 1
+
+
+def test_stored_openings_cover_candidates_only(spark, sf001):
+    facts = catalog.facts(spark, sf001, *catalog.PERIOD)
+    openings = suspects.candidate_openings(facts, *catalog.PERIOD)
+    candidates = {r.reviewer_id for r in catalog.suspect_candidates(spark, sf001).collect()}
+    assert {r.reviewer_id for r in openings.select("reviewer_id").distinct().collect()} <= candidates and openings.count() > 0
