@@ -90,12 +90,12 @@ def _pairs_apart(
 
     What two sets share lies inside the hub's set or outside. Inside, it is at most the
     smaller of their overlaps with the hub; outside, at most the smaller number of their
-    shingles that any other candidate has too. Nor can two sets share more in any cell
+    shingles that any other candidate has too, so hubs stay among the candidates. Nor can two sets share more in any cell
     than the smaller number that one of them has there, which tells apart copies of one
     text that were changed in different places.
     """
     cells = F.array(*(F.coalesce(F.col(str(cell)), F.lit(0)).cast("int") for cell in range(CELLS)))
-    live = sets
+    live, hub_nodes = sets, hubs.select(F.col("hub").alias("node"))
     for _ in range(2):  # sets that drop out leave others with fewer shingles in common
         shingles = live.select("node", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
         common = shingles.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
@@ -103,7 +103,7 @@ def _pairs_apart(
         counts = common.groupBy("node", "n").pivot("cell", list(range(CELLS))).count()
         bounds = counts.select("node", "n", cells.alias("cells")).withColumn("most", _total("cells"))
         bounds = tables.store(bounds.where(F.col("most") * 100 >= F.col("n") * percent))
-        live = sets.join(bounds.select("node"), "node", "left_semi")
+        live = sets.join(bounds.select("node").union(hub_nodes), "node", "left_semi")
     known = bounds.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     hub_components = joined.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
     placed = (

@@ -7,7 +7,8 @@ import re
 import pytest
 
 from revlens.llm.decontamination import contamination
-from revlens.llm.near_duplicates import near_duplicates
+from revlens.llm.near_duplicates import _pairs_apart, near_duplicates
+from revlens.llm.storage import RunTables
 from revlens.llm.suffix_dedup import repeated_spans
 
 SCHEMA = "doc_id long, text string, kept string, row int"
@@ -34,22 +35,36 @@ def lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
-def test_near_duplicates_equal_brute_force(documents):
+@pytest.mark.parametrize("width", [4, 5])
+def test_near_duplicates_equal_brute_force(documents, width):
     sets = {}
     for i, text, *_ in made_up_documents():
         words = re.findall(r"[^\x20\x09-\x0D]+", lower(text))
-        sets[i] = {tuple(words[k : k + 5]) for k in range(max(len(words) - 4, min(len(words), 1)))}
+        sets[i] = {tuple(words[k : k + width]) for k in range(max(len(words) - width + 1, min(len(words), 1)))}
     group = {i: i for i in sets}
     for _ in sets:
         for a, b in itertools.combinations(sets, 2):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 group[a] = group[b] = min(group[a], group[b])
-    found = {r.doc_id: r for r in near_duplicates(documents).collect()}
+    found = {r.doc_id: r for r in near_duplicates(documents, width).collect()}
     assert {i: r.component_id for i, r in found.items()} == group
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
     assert all(r.kept == (group[i] == i) for i, r in found.items())
 
 
+def test_similar_sets_stay_candidates_when_their_hub_drops_out(spark):
+    # 90 of 110 shingles are shared. The hub holds ten that only one of them has, and many of its own.
+    first, second = list(range(100)), list(range(10, 110))
+    hub = [*range(50), *range(1000, 1400)]
+    sets = spark.createDataFrame([(1, first), (2, second), (3, hub)], "node long, shingles array<long>")
+    members = spark.createDataFrame([(7, 1), (7, 2), (7, 3)], "bucket long, node long")
+    hubs = spark.createDataFrame([(7, 3)], "bucket long, hub long")
+    overlaps = spark.createDataFrame([(1, 3, 100, 450, 50), (2, 3, 100, 450, 40)], "a long, b long, n_a int, n_b int, shared int")
+    joined = spark.createDataFrame([], "node long, component long")
+    apart = _pairs_apart(members, hubs, overlaps, joined, sets, 80, RunTables(spark, "test"))
+    assert [tuple(r) for r in apart.collect()] == [(1, 2)]
+
+
 def test_repeated_spans_equal_brute_force(documents):
     seen, want = set(), {}
     for i, text, *_ in made_up_documents():
