@@ -28,7 +28,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     The response is the latest full one (status 200) of the same canonical URL that was
     captured before. Each validator that the record carries, ETag (weak or strong) or
     Last-Modified, must equal the response's. The record's headers then replace the
-    response's, except those that describe the body.
+    response's, except those that describe the body. A name that is repeated in other case
+    is one header whose values are joined.
 
     Returns one row per revisit: record_id, url, captured_at, original_id, state
     (``resolved``, ``changed`` if a validator differs, ``missing`` without an earlier
@@ -40,13 +41,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier day, so the captures of a busy URL are spread over tasks.
     """
     tables = RunTables(records.sparkSession, "revisits")
-    headers = F.map_from_entries(
-        F.array_distinct(F.transform(F.map_entries("headers"), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))))
-    )
     tag = F.regexp_replace(F.trim(F.element_at("names", "etag")), "^W/", "")
     captures = (
         records.where("status in (200, 304)")
-        .select("record_id", "captured_at", "url", "status", F.coalesce(headers, F.create_map().cast("map<string,string>")).alias("names"))
+        .select("record_id", "captured_at", "url", "status", F.map_from_entries(_lowered("headers")).alias("names"))
         .select(
             "record_id", "url", "captured_at", "status", canonical_url(F.col("url")).alias("address"),
             F.unix_micros("captured_at").alias("at"), F.to_date("captured_at").alias("day"),
@@ -72,12 +70,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return found.select("record_id", "url", "captured_at", "original_id", "state", _merged("stored", "sent").alias("headers"), "body")
 
 
+def _lowered(headers: str) -> Column:
+    """Entries of a header map under lower-cased names; values of one name are joined by commas, null if all are."""
+    entries = F.map_entries(F.coalesce(F.col(headers), F.create_map().cast("map<string,string>")))
+    of = lambda name: F.transform(F.filter(entries, lambda e: (F.lower(e["key"]) == name) & e["value"].isNotNull()), lambda e: e["value"])
+    joined = lambda name: F.when(F.size(of(name)) > 0, F.array_join(of(name), ", "))
+    names = F.array_distinct(F.transform(entries, lambda e: F.lower(e["key"])))
+    return F.transform(names, lambda name: F.struct(name.alias("key"), joined(name).alias("value")))
+
+
 def _merged(stored: str, sent: str) -> Column:
     """Stored headers, replaced or joined by those sent that do not describe the body; names lower-cased."""
-    none = F.create_map().cast("map<string,string>")
-    lowered = lambda name: F.transform(
-        F.map_entries(F.coalesce(F.col(name), none)), lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value"))
-    )
-    allowed = F.filter(lowered(sent), lambda e: ~e["key"].isin(*BODY_HEADERS))
-    kept = F.filter(lowered(stored), lambda e: ~F.exists(allowed, lambda a: a["key"] == e["key"]))
+    allowed = F.filter(_lowered(sent), lambda e: ~e["key"].isin(*BODY_HEADERS))
+    kept = F.filter(_lowered(stored), lambda e: ~F.exists(allowed, lambda a: a["key"] == e["key"]))
     return F.when(F.col("body_id").isNotNull(), F.map_from_entries(F.concat(kept, allowed)))

@@ -35,7 +35,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The longest fitting rule as a struct (rule, verdict), null if none fits."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda r: (len(r.host + r.path), r)):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         found = F.when(fits, F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))).otherwise(found)

@@ -131,3 +131,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
         2: ("resolved", 1, "one"), 4: ("resolved", 1, "one"), 5: ("changed", 3, None), 6: ("missing", None, None), 7: ("missing", None, None),
     }
     assert found[2].headers == {"etag": 'W/"1"', "age": "9", "content-type": "text/html"}
+
+
+def test_revisits_join_headers_that_differ_in_case(spark):
+    at = dt.datetime(2020, 1, 1)
+    rows = [
+        (1, "http://x.org", at, 200, {"Set-Cookie": "a=1", "set-cookie": "b=2", "Vary": None, "ETag": '"1"'}, "body"),
+        (2, "http://x.org", at + dt.timedelta(hours=1), 304, {"Via": "p", "VIA": "q", "via": None}, None),
+    ]
+    schema = "record_id long, url string, captured_at timestamp, status int, headers map<string,string>, body string"
+    found = resolve_revisits(spark.createDataFrame(rows, schema)).first()
+    assert (found.state, found.body) == ("resolved", "body")
+    assert {name: sorted((value or "").split(", ")) for name, value in found.headers.items()} == {
+        "set-cookie": ["a=1", "b=2"], "vary": [""], "etag": ['"1"'], "via": ["p", "q"],
+    }
+
+
+def test_urls_are_filtered_without_rules(spark):
+    labelled = [(f"http://{host}.org/{i}", verdict) for i in range(30) for host, verdict in (("good", "allow"), ("ads-1234567", "block"))]
+    pages = spark.createDataFrame([(1, "http://good.org/x"), (2, "http://ads-1234567.org/x"), (3, None)], "page_id long, url string")
+    found = {r.page_id: r for r in filter_urls(pages, spark.createDataFrame(labelled, "url string, verdict string")).collect()}
+    assert (found[1].verdict, found[2].verdict) == ("allow", "block") and {r.rule for r in found.values()} == {None}
