@@ -27,27 +27,45 @@ NOTICES = (
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose", "copy modify and or distribute"),
     ("cc-by-nc", "Licensed under CC BY-NC", "cc by nc"),
     ("cc-by-sa", "Licensed under CC BY-SA", "cc by sa"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software", "this permission notice shall be included"),
+    ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "except in compliance with the license"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "endorse or promote products"),
+    ("gpl", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "gnu general public license"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "affero general public license"),
+    ("epl", "made available under the terms of the Eclipse Public License", "eclipse public license"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty", "provided as is without any express"),
+    ("boost", "Distributed under the Boost Software License, Version 1.0", "boost software license"),
+    ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software"),
+    ("cc-by-nd", "Licensed under CC BY-ND", "cc by nd"),
     ("cc0", "To the extent possible under law, the author has waived all copyright", "waived all copyright"),
 )
 
 
 @dataclass
 class Index:
-    """Word hashes of phrases and notices; postings name each notice's rarest words and places."""
+    """Word hashes of phrases and notices.
+
+    ``rarity`` ranks the vocabulary from the rarest word on. ``postings`` name the places of
+    every word in each notice, and ``counts`` how many there are.
+    """
 
     vocabulary: np.ndarray
+    rarity: np.ndarray
     phrases: list[tuple[np.ndarray, str]]
     notices: list[tuple[str, np.ndarray, np.ndarray, int]]
-    postings: dict[int, list[tuple[int, int]]]
+    postings: list[dict[int, list[int]]]
+    counts: np.ndarray
+    rare_words: int
 
 
-def scan_licenses(documents: DataFrame, rare_words: int = 3, least_share: float = 0.6) -> DataFrame:
+def scan_licenses(documents: DataFrame, rare_words: int = 8, least_share: float = 0.6) -> DataFrame:
     """Find licence phrases and notices in every document.
 
-    A notice is looked up by its ``rare_words`` words of the highest inverse document
-    frequency over all documents. Places where at least two of them (or its only one)
-    stand at the notice's distances are aligned with it. The key phrase must then stand
-    word for word, and ``least_share`` of all words must agree.
+    A text that has enough words of a notice is searched for it by the ``rare_words`` of
+    them that have the highest inverse document frequency over all documents. Places where
+    at least two of these (or its only one) stand at the notice's distances are aligned with
+    it. The key phrase must then stand word for word, and ``least_share`` of all words must
+    agree, so single words may be worded differently.
 
     Returns one row per input row: doc_id, n_words, n_base, first_word and last_word
     (places of ``PHRASES``: how many, least and greatest first word from 0), base_labels,
@@ -105,16 +123,18 @@ def _lookup(vocabulary: np.ndarray, hashed: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _index(vocabulary: np.ndarray, frequency: np.ndarray, rare_words: int) -> Index:
-    notices, postings = [], {}
+    notices, postings, counts = [], [], np.zeros((len(vocabulary), len(NOTICES)))
     for i, (label, text, key) in enumerate(NOTICES):
         own, phrase = _words_of(text), _words_of(key)
         key_at = next(k for k in range(len(own)) if np.array_equal(own[k : k + len(phrase)], phrase))
-        ids = np.searchsorted(vocabulary, own)
-        rare = sorted(range(len(own)), key=lambda k: (frequency[ids[k]], k))[:rare_words]
-        for k in rare:
-            postings.setdefault(int(ids[k]), []).append((i, k))
+        places: dict[int, list[int]] = {}
+        for k, word in enumerate(np.searchsorted(vocabulary, own).tolist()):
+            places.setdefault(word, []).append(k)
+            counts[word, i] += 1
         notices.append((label, own, phrase, key_at))
-    return Index(vocabulary, [(_words_of(text), label) for text, label in PHRASES], notices, postings)
+        postings.append(places)
+    rarity = np.argsort(np.argsort(frequency, kind="stable"))
+    return Index(vocabulary, rarity, [(_words_of(text), label) for text, label in PHRASES], notices, postings, counts, rare_words)
 
 
 def _scan_block(block: Block, index: Index, least_share: float) -> dict[str, pa.Array]:
@@ -153,13 +173,23 @@ def _scan_block(block: Block, index: Index, least_share: float) -> dict[str, pa.
 
 def _notices(hashed: np.ndarray, first: np.ndarray, owner: np.ndarray, index: Index, least_share: float) -> Iterator[tuple[str, int, float]]:
     """Notices whose rare words, key phrase and enough other words stand at one alignment."""
-    rare = np.sort(np.fromiter(index.postings, np.int64))
-    at, known = _lookup(index.vocabulary[rare], hashed)
+    at, known = _lookup(index.vocabulary, hashed)
+    places = np.flatnonzero(known)
+    places = places[np.lexsort((at[places], owner[places]))]
+    docs, words_there = owner[places], at[places]
+    present = np.zeros((len(first) - 1, len(index.vocabulary)))
+    present[docs, words_there] = 1
+    sizes = np.array([len(own) for _, own, _, _ in index.notices])
     votes: dict[tuple[int, int, int], int] = {}
-    for place in np.flatnonzero(known):
-        for notice, k in index.postings[int(rare[at[place]])]:
-            spot = (notice, int(owner[place]), int(place) - k)
-            votes[spot] = votes.get(spot, 0) + 1
+    for doc, notice in np.argwhere(present @ index.counts >= least_share * sizes).tolist():
+        own = index.postings[notice]
+        for word in sorted((w for w in own if present[doc, w]), key=index.rarity.__getitem__)[: index.rare_words]:
+            begin, end = np.searchsorted(docs, [doc, doc + 1])
+            begin, end = begin + np.searchsorted(words_there[begin:end], [word, word + 1])
+            for place in places[begin:end].tolist():
+                for k in own[word]:
+                    spot = (notice, doc, place - k)
+                    votes[spot] = votes.get(spot, 0) + 1
     for (notice, doc, start), n in votes.items():
         label, own, phrase, key_at = index.notices[notice]
         key = start + key_at

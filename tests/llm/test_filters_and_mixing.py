@@ -1,6 +1,7 @@
 """Rules, models, mixing, licence scans and revisits on small made-up rows."""
 
 import datetime as dt
+import itertools
 import random
 import re
 
@@ -115,6 +116,31 @@ def test_licenses(spark):
     }
 
 
+def test_notices_are_found_with_any_two_other_words_changed(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split()
+    free = [k for k in range(len(notice)) if k not in (4, 5, 6)]
+    rows = []
+    for a, b in itertools.combinations(free, 2):
+        words = [("program" if k == a else "individual") if k in (a, b) else word for k, word in enumerate(notice)]
+        rows.append((len(rows), "This software is hereby obtaining a person. " + " ".join(words) + " and more"))
+    rows += [(1000, " ".join(notice).replace("free", "void")), (1001, " ".join(reversed(notice)))]
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i] == ["mit"] for i in range(len(rows) - 2)) and found[1000] == found[1001] == []
+
+
+def test_licence_phrases_equal_brute_force(spark):
+    rng = random.Random(8)
+    parts = ["CC", "by", "general", "public", "License", "all", "rights", "reserved", "é", "x-y", "\n"]
+    texts = {i: " ".join(rng.choices(parts, k=rng.randint(0, 60))) for i in range(200)}
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for r in scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        hits = [(k, label) for phrase, label in phrases.items() for k in range(len(words)) if tuple(words[k : k + len(phrase)]) == phrase]
+        places = [k for k, _ in hits]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(hits), min(places, default=None), max(places, default=None))
+        assert r.base_labels == sorted({label for _, label in hits}) and set(r.base_labels) <= set(r.labels)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day, hour: dt.datetime(2020, 1, day, hour)
     rows = [
