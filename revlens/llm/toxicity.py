@@ -34,6 +34,8 @@ def train_toxicity(
     most_rows: int = 12000,
     least_texts: int = 3,
     least_z: float = 4.0,
+    paired_terms: int = 1024,
+    least_pair_z: float = 6.0,
     factors: int = 4,
     epochs: int = 15,
     rate: float = 0.5,
@@ -43,8 +45,9 @@ def train_toxicity(
 
     Terms are the distinct lower-cased words of a text and their beginnings. Those count
     that at least ``least_texts`` of the texts have and whose frequencies in toxic and other
-    texts differ by ``least_z`` standard errors; all others only tell a text's length. The
-    score of a text is the sum of its terms' weights and of the products of their factors
+    texts differ by ``least_z`` standard errors. So do those that only tell together with
+    another one: among the ``paired_terms`` commonest other terms, both of every pair whose
+    joint frequencies differ by ``least_pair_z`` standard errors. The score of a text is the sum of its terms' weights and of the products of their factors
     for every pair. Without labelled rows of both classes, the model gives every document
     the share of toxic ones, or 0.5.
     """
@@ -57,20 +60,13 @@ def train_toxicity(
     share = F.col("texts") / F.lit(float(max(n, 1)))
     difference = F.col("toxic") / F.lit(float(max(n_toxic, 1))) - (F.col("texts") - F.col("toxic")) / F.lit(float(max(n - n_toxic, 1)))
     spread = F.sqrt(share * (1 - share) * (1 / max(n_toxic, 1) + 1 / max(n - n_toxic, 1)))
-    counted = counted.where((F.col("texts") >= least_texts) & (F.abs(difference) > least_z * spread))
-    terms = np.sort(counted.select("term").toArrow().column("term").to_numpy())
-    shared = documents.sparkSession.sparkContext.broadcast(terms)
-
-    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("terms")
-            first = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy()))
-            at, found = _lookup(shared.value, lists.flatten().to_numpy())
-            first = np.append(0, np.cumsum(found))[first].astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(first), pa.array(at[found].astype(np.int32)))
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"), "ids": ids})
-
-    rows = sample.mapInArrow(known, "doc_id long, label int, ids array<int>").toArrow()
+    counted = counted.where(F.col("texts") >= least_texts).select("term", "texts", (F.abs(difference) > least_z * spread).alias("telling"))
+    counted = tables.store(counted)
+    listed = lambda rows: rows.select("term").toArrow().column("term").to_numpy()
+    telling = listed(counted.where("telling"))
+    common = np.sort(listed(counted.where("not telling").orderBy(F.desc("texts"), "term").limit(paired_terms)))
+    terms = np.sort(np.concatenate([telling, common[_paired(_held_terms(sample, common), len(common), least_pair_z)]]))
+    rows = _held_terms(sample, terms)
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     label = rows.column("label").to_numpy().astype(np.float64)
     share = (label.sum() + 1) / (len(label) + 2)
@@ -83,6 +79,38 @@ def train_toxicity(
     return ToxicityModel(terms, weights, pairs, bias)
 
 
+def _held_terms(sample: DataFrame, terms: np.ndarray) -> pa.Table:
+    """Which of the sorted ``terms`` each text of the sample has: doc_id, label, ids."""
+    shared = sample.sparkSession.sparkContext.broadcast(terms)
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("terms")
+            first = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy()))
+            at, found = _lookup(shared.value, lists.flatten().to_numpy())
+            first = np.append(0, np.cumsum(found))[first].astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(first), pa.array(at[found].astype(np.int32)))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "label": batch.column("label"), "ids": ids})
+
+    return sample.mapInArrow(known, "doc_id long, label int, ids array<int>").toArrow()
+
+
+def _paired(rows: pa.Table, n_terms: int, least_z: float) -> np.ndarray:
+    """Terms of the pairs that toxic texts hold far more or less often than others."""
+    label = rows.column("label").to_numpy()
+    if len(np.unique(label)) < 2:
+        return np.zeros(0, np.int64)
+    lists = rows.column("ids").combine_chunks()
+    held = np.zeros((len(label), n_terms), np.float32)
+    held[np.repeat(np.arange(len(label)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = 1
+    n = [np.sum(label == side) for side in (0, 1)]
+    both = [held[label == side].T @ held[label == side] for side in (0, 1)]
+    share = (both[0] + both[1]) / len(label)
+    spread = np.sqrt(share * (1 - share) * (1 / n[0] + 1 / n[1]))
+    stands_out = np.abs(both[1] / n[1] - both[0] / n[0]) > least_z * np.maximum(spread, 1e-9)
+    return np.flatnonzero(stands_out.any(axis=1))
+
+
 def _fit(ids, first, label, weights, pairs, bias, epochs, rate, seed) -> float:
     """Stochastic gradient steps with a step size per term."""
     random = np.random.default_rng(seed)

@@ -178,3 +178,17 @@ def test_urls_are_filtered_without_rules(spark):
     pages = spark.createDataFrame([(1, "http://good.org/x"), (2, "http://ads-1234567.org/x"), (3, None)], "page_id long, url string")
     found = {r.page_id: r for r in filter_urls(pages, spark.createDataFrame(labelled, "url string, verdict string")).collect()}
     assert (found[1].verdict, found[2].verdict) == ("allow", "block") and {r.rule for r in found.values()} == {None}
+
+
+def test_toxicity_learns_words_that_only_offend_together(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(1200):
+        harsh, group = rng.random() < 0.5, rng.random() < 0.5
+        words = [f"w{rng.randrange(300)}" for _ in range(25)] + ["stupid" if harsh else "kind", "foreigners" if group else "birds"]
+        rows.append((i, " ".join(rng.sample(words, len(words))), int(harsh and group or not (harsh or group))))
+    rows = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = train_toxicity(rows, rows.where("doc_id % 4 > 0"))
+    scores = score_toxicity(rows, model).join(rows, "doc_id").where("doc_id % 4 = 0").collect()
+    toxic, clean = ([r.score for r in scores if r.toxic == side] for side in (1, 0))
+    assert sum(a > b for a in toxic for b in clean) > 0.9 * len(toxic) * len(clean)
