@@ -61,10 +61,11 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until their sources have their weights; adds mix_copy, from 1."""
+    """Repeat or leave out documents until their sources have their weights; adds or replaces mix_copy, from 1."""
     taken = mix_sources(documents).where("copies > 0").select("doc_id", "copies").hint("merge").alias("taken")
     both = documents.alias("documents").join(taken, F.col("documents.doc_id") == F.col("taken.doc_id"))
-    return both.select("documents.*", F.explode(F.sequence(F.lit(1), F.col("taken.copies").cast("int"))).alias("mix_copy"))
+    own = [F.col(f"documents.`{c}`") for c in documents.columns if c.lower() != "mix_copy"]
+    return both.select(*own, F.explode(F.sequence(F.lit(1), F.col("taken.copies").cast("int"))).alias("mix_copy"))
 
 
 STAGES = [
