@@ -3,8 +3,10 @@
 Of the word grams that start in a window, the one of the smallest hash is kept as
 fingerprint. Windows slide over the items word by word and hop over the documents, and are
 half as wide as the spans sought: a shared span holds a whole window of the document, which
-is also one of the item, and both keep the same gram of it. Joining fingerprints thus finds
-every alignment that can hold a shared span, and each is then extended on the words.
+is also one of the item, and both keep the same gram of it. Fingerprints that an item has too
+are extended to all runs of words around them, and these are looked up among the items' own
+runs. Items that share a run are looked up together, so a prompt that many items open with
+costs a document no more than a prompt of one.
 """
 
 from __future__ import annotations
@@ -27,42 +29,52 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Returns one row per document: doc_id, n_words, n_hit (words inside shared spans),
     n_items and item_ids (items with such spans, ids sorted as strings) and spans (first
-    and last shared word, counted from 1, per alignment). Null texts have no words. Rows
-    that repeat an id are judged by their own texts, items that repeat a text are all
-    listed, an item without an id counts as a hit but is not listed. Other columns are
-    ignored.
+    and last word, counted from 1, of each unbroken run of shared words). Null texts have
+    no words. Rows that repeat an id are judged by their own texts, items that repeat a text
+    are all listed, an item without an id counts as a hit but is not listed. Other columns
+    are ignored.
     """
     tables = RunTables(documents.sparkSession, "decontamination")
     words = split_words(lower_ascii(F.col("text").cast("string")), NOT_ALPHANUMERIC)
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words.alias("item_words"))
-    items = items.where(F.size("item_words") > 0).groupBy("item_words").agg(F.collect_set("item_id").alias("ids"))
-    items = tables.store(items.withColumn("item", F.xxhash64("item_words")))
-    short = [r[0] for r in items.select(F.size("item_words")).where(F.size("item_words") < window).distinct().collect()]
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words.alias("words"))
+    items = tables.store(items.where(F.size("words") > 0).groupBy("words").agg(F.collect_set("item_id").alias("ids")))
+    short = [r[0] for r in items.select(F.size("words")).where(F.size("words") < window).distinct().collect()]
 
-    prints = _fingerprints(items.withColumnRenamed("item_words", "words"), window, gram, short, item=True)
-    prints = tables.store(prints.select("item", F.explode("prints").alias("print")).select("item", *_decoded("item_place")))
+    prints = _fingerprints(items, window, gram, short, item=True).select(F.explode("prints").alias("print"))
+    prints = tables.store(prints.select(_decoded("place")[0]).distinct())
+    length = F.least(F.size("words"), F.lit(window))
+    runs = items.select("ids", F.explode(F.transform(indexes(F.size("words") - length + 1), lambda i: _run(i, length))).alias("run"))
+    owners = runs.groupBy("run.run").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))).alias("ids"))
+    owners = tables.store(owners.withColumn("owners", F.xxhash64("ids")))
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("text_key", F.xxhash64("text"))
     marks = _fingerprints(texts.select("doc_id", "text_key", words.alias("words")), window, gram, short)
     marks = tables.store(marks.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"), "prints"))
     placed = marks.select("doc_id", "text_key", F.explode("prints").alias("print")).select("doc_id", "text_key", *_decoded("place"))
-    aligned = placed.join(prints, "hash").select("doc_id", "text_key", "item", (F.col("place") - F.col("item_place")).alias("shift"))
-    aligned = aligned.distinct().join(items, "item")
-    aligned = aligned.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("shift", "item_words", "ids")).alias("aligned"))
-    aligned = tables.store(aligned).withColumnsRenamed({"doc_id": "aligned_id", "text_key": "aligned_key"})
-
-    same = (texts.text_key == aligned.aligned_key) & texts.doc_id.eqNullSafe(aligned.aligned_id)
-    # Alignments grow with the corpus, so they are never broadcast.
-    both = tables.store(texts.join(aligned.hint("merge"), same).select("aligned_id", "aligned_key", "aligned", words.alias("words")))
-    extended = F.transform("aligned", lambda a: F.struct(_extended(a, window).alias("spans"), a["ids"].alias("ids")))
-    both = both.withColumn("hits", F.filter(extended, lambda a: F.size(a["spans"]) > 0)).where(F.size("hits") > 0)
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda a: a["ids"]))))
-    both = both.select("aligned_id", "aligned_key", F.flatten(F.transform("hits", lambda a: a["spans"])).alias("spans"), ids.alias("item_ids"))
-    found = both.dropDuplicates(["aligned_id", "aligned_key"])
-    covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["first"], s["last"]))))
-    found = tables.store(found.withColumn("n_hit", F.size(covered)))
-    same = (marks.text_key == found.aligned_key) & marks.doc_id.eqNullSafe(found.aligned_id)
+    places = placed.join(prints, "hash", "left_semi").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
+    places = places.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
+
+    same = (texts.text_key == places.found_key) & texts.doc_id.eqNullSafe(places.found_id)
+    # Places grow with the corpus, so they are never broadcast.
+    both = texts.join(places.hint("merge"), same).select("found_id", "found_key", "places", words.alias("words"))
+    both = both.select("found_id", "found_key", F.explode(_runs_around("places", window, gram, short)).alias("run"))
+    shared = both.select("found_id", "found_key", "run.*").join(owners.select("run", "owners"), "run")
+    shared = shared.groupBy("found_id", "found_key", "owners").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    shared = shared.join(owners.select("owners", "ids").dropDuplicates(["owners"]), "owners").groupBy("found_id", "found_key")
+    found = shared.agg(F.flatten(F.collect_list("runs")).alias("runs"), F.flatten(F.collect_list("ids")).alias("ids"))
+    covered = F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))
+    found = found.select("found_id", "found_key", "ids", F.array_sort(F.array_distinct(covered)).alias("covered"))
+    found = tables.store(
+        found.select(
+            "found_id",
+            "found_key",
+            F.size("covered").cast("long").alias("n_hit"),
+            F.array_sort(F.array_distinct("ids")).alias("item_ids"),
+            _unbroken("covered").alias("spans"),
+        )
+    )
+    same = (marks.text_key == found.found_key) & marks.doc_id.eqNullSafe(found.found_id)
     return marks.join(found, same, "left").select(
         "doc_id",
         "n_words",
@@ -105,18 +117,30 @@ def _decoded(place: str) -> tuple[Column, Column]:
     return F.shiftright("print", PLACE_BITS).alias("hash"), low.cast("int").alias(place)
 
 
-def _extended(alignment: Column, window: int) -> Column:
-    """Spans where the document, shifted onto the item, agrees for a whole window or item."""
-    item, shift = alignment["item_words"], alignment["shift"]
-    n = F.size(item)
-    differ = F.filter(
-        indexes(n),
-        lambda i: ~((i + shift).between(1, F.size("words")) & F.get("words", i + shift - 1).eqNullSafe(F.get(item, i - 1))),
-    )
-    ends = F.concat(F.array(F.lit(0)), differ, F.array(n + 1))
-    runs = F.zip_with(
-        F.slice(ends, 1, F.size(ends) - 1),
-        F.slice(ends, 2, F.size(ends) - 1),
-        lambda a, b: F.struct((a + 1 + shift).alias("first"), (b - 1 + shift).alias("last")),
-    )
-    return F.filter(runs, lambda r: r["last"] - r["first"] + 1 >= F.least(n, F.lit(window)))
+def _run(first: Column, length: Column) -> Column:
+    """``length`` consecutive words from number ``first`` on, as one text."""
+    run = F.array_join(F.slice("words", first, length), " ")
+    return F.struct(first.alias("first"), (first + length - 1).alias("last"), run.alias("run"))
+
+
+def _runs_around(places: str, window: int, gram: int, short: list[int]) -> Column:
+    """Every run of words that may be shared, given where fingerprints of items were found.
+
+    A found gram lies anywhere in a whole span, and at the start of a short item.
+    """
+    around = F.flatten(F.transform(places, lambda p: F.sequence(p + 1 - (window - gram), p + 1)))
+    runs = []
+    for length, firsts in [(window, F.array_distinct(around)), *((n, F.transform(places, lambda p: p + 1)) for n in sorted(short))]:
+        within = F.filter(firsts, lambda i: i.between(1, F.size("words") - length + 1))
+        runs.append(F.transform(within, lambda i: _run(i, F.lit(length))))
+    return F.concat(*runs)
+
+
+def _unbroken(numbers: str) -> Column:
+    """First and last of each unbroken run in an ascending array of numbers."""
+    n = F.size(numbers)
+    before = F.concat(F.array(F.lit(-1)), F.slice(numbers, 1, n - 1))
+    after = F.concat(F.slice(numbers, 2, n), F.array(F.lit(-1)))
+    firsts = F.filter(F.zip_with(numbers, before, lambda a, b: F.when(a != b + 1, a)), lambda a: a.isNotNull())
+    lasts = F.filter(F.zip_with(numbers, after, lambda a, b: F.when(a + 1 != b, a)), lambda a: a.isNotNull())
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))

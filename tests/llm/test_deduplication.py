@@ -107,6 +107,19 @@ def test_contamination_equals_brute_force(spark, documents):
         assert (found[i].n_words, found[i].n_hit, found[i].item_ids) == (len(words), len(hit), sorted(ids))
 
 
+def test_a_prompt_of_many_items_repeated_in_one_document(spark):
+    prompt = " ".join(f"prompt{k}" for k in range(15))
+    items = [(i, f"{prompt} question{i} asks{i}") for i in range(300)] + [(900, "quite short"), (None, "without id")]
+    rows = [(1, f"{prompt} " * 1000), (2, f"an answer {prompt} question7 asks7"), (3, "Quite short, without id!"), (4, "clean"), (4, "clean")]
+    documents, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: r for r in contamination(documents, benchmark).collect()}
+    assert (found[1].n_words, found[1].n_hit, found[1].n_items) == (15000, 15000, 300)
+    assert [tuple(s) for s in found[1].spans] == [(1, 15000)]
+    assert (found[2].n_hit, found[2].n_items, [tuple(s) for s in found[2].spans]) == (17, 300, [(3, 19)])
+    assert (found[3].n_hit, found[3].item_ids) == (4, ["900"])
+    assert (found[4].n_hit, found[4].spans) == (0, [])
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, repeated_spans, lambda d: contamination(d, d.selectExpr("doc_id item_id", "text"))])
 def test_empty_tables_missing_ids_and_repeated_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
