@@ -224,3 +224,24 @@ def interval_drilldown(intervals: DataFrame, year: int, month: int | None = None
     if month is not None:
         cond = cond & (F.col("month") == F.lit(int(month)))
     return intervals.where(cond).select("reviewer_id", "review_date", "gap_days").orderBy("reviewer_id", "review_date")
+
+
+def ratings_without(facts: DataFrame, verdicts: DataFrame, start: DateLike = None, end: DateLike = None) -> DataFrame:
+    """Every item's mean rating with and without the reviewers whose verdict is suspicious.
+
+    Counts rated facts of the range; ``clean_rating`` is NULL for an item that only they rated.
+    """
+    flagged = verdicts.where("suspicious").select("reviewer_id", F.lit(True).alias("_suspect"))
+    rated = dated_facts(facts, start, end).where(F.col("rating").isNotNull()).select("reviewer_id", "item_id", "rating")
+    suspect = F.col("_suspect").isNotNull()
+    return rated.join(flagged, "reviewer_id", "left").groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("rating").alias("avg_rating"),
+        F.count_if(suspect).alias("n_suspect"),
+        F.avg(F.when(~suspect, F.col("rating"))).alias("clean_rating"),
+    )
+
+
+def facts_without(facts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """All facts but those of reviewers whose verdict is suspicious."""
+    return facts.join(verdicts.where("suspicious").select("reviewer_id"), "reviewer_id", "left_anti").select(*schemas.FACT_COLUMNS)

@@ -1,6 +1,6 @@
 """DuckDB statements of what the analyses in ``insights`` return, over views of the landed tables."""
 
-from revlens.plans.catalog_sql import FACTS_PRELUDE
+from revlens.plans.catalog_sql import FACTS_PRELUDE, REVIEW_CATEGORY
 
 ITEM_RATING_BURSTS = """
 WITH lines AS (
@@ -37,3 +37,36 @@ SHARED_AUDIENCES = FACTS_PRELUDE + """, people AS (SELECT DISTINCT category, rev
 SELECT a.category, b.category, a.reviewers, b.reviewers,
        (SELECT count(*) FROM people p JOIN people q USING (reviewer_id) WHERE p.category = a.category AND q.category = b.category)
 FROM sizes a JOIN sizes b ON a.category < b.category"""
+
+LANDING_TO_FACTS_AUDIT = FACTS_PRELUDE + f""", lines AS (
+  SELECT {REVIEW_CATEGORY} AS category, asin, (SELECT count(*) FROM products p WHERE p.item_id = asin) AS kept,
+         asin IN (SELECT asin FROM product_meta WHERE asin IS NOT NULL) AS listed
+  FROM review_texts
+), traced AS (
+  SELECT *, CASE WHEN category IS NULL THEN 'no_category' WHEN NOT listed THEN 'no_product'
+                 WHEN kept = 0 THEN 'incomplete_product' ELSE 'in_facts' END AS outcome FROM lines)
+SELECT category, outcome, count(*), CAST(sum(CASE WHEN outcome = 'in_facts' THEN kept ELSE 0 END) AS BIGINT) FROM traced GROUP BY 1, 2"""
+
+# Positions are ranks plus half of the further equal values.
+SALES_PROXY_CHECK = FACTS_PRELUDE + """, listings AS (
+  SELECT asin, unnest(map_entries(salesRank::JSON::MAP(VARCHAR, BIGINT))) AS named FROM product_meta WHERE salesRank IS NOT NULL
+), ranked AS (SELECT named.key AS rank_category, asin, min(named.value) AS rank FROM listings GROUP BY 1, 2
+), totals AS (SELECT item_id, count(*) AS n, sum(price) AS sales FROM facts GROUP BY 1
+), rated AS (
+  SELECT rank_category, rank, coalesce(n, 0) AS n, coalesce(sales, 0) AS sales FROM ranked LEFT JOIN totals ON item_id = asin
+), placed AS (
+  SELECT rank_category,
+         rank() OVER (PARTITION BY rank_category ORDER BY rank) + count(*) OVER (PARTITION BY rank_category, rank) / 2.0 AS r,
+         rank() OVER (PARTITION BY rank_category ORDER BY n) + count(*) OVER (PARTITION BY rank_category, n) / 2.0 AS n,
+         rank() OVER (PARTITION BY rank_category ORDER BY sales) + count(*) OVER (PARTITION BY rank_category, sales) / 2.0 AS s
+  FROM rated)
+SELECT rank_category, count(*),
+       CASE WHEN min(r) < max(r) AND min(n) < max(n) THEN round(corr(n, r), 4) END,
+       CASE WHEN min(r) < max(r) AND min(s) < max(s) THEN round(corr(s, r), 4) END
+FROM placed GROUP BY 1"""
+
+RATINGS_WITHOUT_SUSPECTS = FACTS_PRELUDE + """, gaps AS (
+  SELECT reviewer_id, coalesce(review_date - lag(review_date) OVER (PARTITION BY reviewer_id ORDER BY review_date), 0) AS gap FROM candidate_rows
+), suspicious AS (SELECT reviewer_id FROM gaps GROUP BY 1 HAVING avg(gap) < 20
+), rated AS (SELECT item_id, rating, reviewer_id IN (SELECT reviewer_id FROM suspicious) AS suspect FROM scoped WHERE rating IS NOT NULL)
+SELECT item_id, count(*), avg(rating), count(*) FILTER (WHERE suspect), avg(rating) FILTER (WHERE NOT suspect) FROM rated GROUP BY 1"""

@@ -22,6 +22,9 @@ STATED = {
     "item_rating_bursts": insights_sql.ITEM_RATING_BURSTS,
     "reviewer_retention_by_first_month": insights_sql.REVIEWER_RETENTION_BY_FIRST_MONTH,
     "report_cube": insights_sql.REPORT_CUBE,
+    "landing_to_facts_audit": insights_sql.LANDING_TO_FACTS_AUDIT,
+    "sales_proxy_check": insights_sql.SALES_PROXY_CHECK,
+    "ratings_without_suspects": insights_sql.RATINGS_WITHOUT_SUSPECTS,
 }
 
 
