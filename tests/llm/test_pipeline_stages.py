@@ -19,3 +19,15 @@ def test_one_of_each_group_stays_and_others_are_untouched(spark):
     kept = corpus_pipeline.keep_one_of_each(spark, documents, "")
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [3, 7, 8, 9]
+
+
+def test_cuts_fall_between_characters_and_leave_all_others(spark):
+    passage = "".join(chr(0x4E00 + (i * i * 7) % 900) for i in range(60))
+    # The bytes before and after the passage agree in part of a character only.
+    texts = {1: f"first \u4e01{passage}\u4e41 end", 2: f"\ufffd second \u4e41{passage}\u4e01 \ufffd end", 4: f"{passage}\n", 5: None, 6: "short \ufffd"}
+    rows = [(i, t, len(t or ""), "x") for i, t in texts.items()]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, left string")
+    found = corpus_pipeline.cut_repeats(spark, documents, "")
+    assert found.columns == documents.columns
+    kept = {r.doc_id: (r.text, r.n_chars) for r in found.collect()}
+    assert kept == {1: (texts[1], len(texts[1])), 2: ("\ufffd second  \ufffd end", 15), 4: ("\n", 1), 5: (None, 0), 6: ("short \ufffd", 7)}
