@@ -9,7 +9,7 @@ Empty tables pass through, and further columns are kept as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.decontamination import contamination
@@ -38,20 +38,35 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) ->
     return _keep(documents, near_duplicates(documents).where("kept")).dropDuplicates(["doc_id"])
 
 
+#: Bytes, read as Latin-1, that a cut left of a UTF-8 character at the start or end of a piece of text.
+BROKEN_CHARACTER = r"^[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+
+
 def cut_repeats(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stood in an earlier document; drop documents that are cut to nothing.
 
-    A character of which a cut leaves a part is cut too.
+    A character of which a cut leaves a part is cut too. Documents without an id stay whole.
     """
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeated_spans(documents).select("doc_id", F.when(F.size("spans") > 0, text).alias("text"))
-    cut = cut.where("text is null or text <> ''").dropDuplicates(["doc_id"]).hint("merge").alias("cut")
-    both = documents.alias("documents").join(cut, F.col("documents.doc_id") == F.col("cut.doc_id"))
+    cut = repeated_spans(documents).where(F.size("spans") > 0).select("doc_id", "spans")
+    cut = cut.dropDuplicates(["doc_id"]).hint("merge").alias("cut")
+    both = documents.alias("documents").join(cut, F.col("documents.doc_id") == F.col("cut.doc_id"), "left")
+    left = F.when(F.col("cut.spans").isNotNull(), _whole_characters(F.col("documents.text"), F.col("cut.spans")))
+    both = both.select(F.struct("documents.*").alias("whole"), left.alias("left")).where("left is null or left <> ''")
     changed = {
-        "text": F.coalesce("cut.text", "documents.text"),
-        "n_chars": F.coalesce(F.char_length("cut.text").cast("long"), F.col("documents.n_chars")),
+        "text": F.coalesce("left", "whole.text"),
+        "n_chars": F.coalesce(F.char_length("left").cast("long"), "whole.n_chars"),
     }
-    return both.select(*(changed.get(c, F.col(f"documents.`{c}`")).alias(c) for c in documents.columns))
+    return both.select(*(changed.get(c, F.col(f"whole.`{c}`")).alias(c) for c in documents.columns))
+
+
+def _whole_characters(text: Column, spans: Column) -> Column:
+    """What of a text lies outside the spans, given in bytes, without parts of characters."""
+    octets = text.cast("binary")
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["first"]), F.array(F.octet_length(octets).cast("long")))
+    piece = lambda a, b: F.decode(F.substring(octets, (a + 1).cast("int"), (b - a).cast("int")), "ISO-8859-1")
+    pieces = F.zip_with(starts, ends, lambda a, b: F.regexp_replace(piece(a, b), BROKEN_CHARACTER, ""))
+    return F.encode(F.array_join(pieces, ""), "ISO-8859-1").cast("string")
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -135,42 +135,29 @@ def build_facts(reviews: DataFrame, products: DataFrame) -> DataFrame:
 # An item is hot when it holds more than this share of all reviews; at most
 # 1 / share items can be hot, which bounds the broadcast list of hot items.
 HOT_ITEM_SHARE = 0.001
-# Reviews of a hot item that one join task handles.
-ROWS_PER_TASK = 2_000_000
 
 
-def build_facts_spread(
-    reviews: DataFrame, products: DataFrame, hot_share: float = HOT_ITEM_SHARE, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def build_facts_spread(reviews: DataFrame, products: DataFrame, hot_share: float = HOT_ITEM_SHARE) -> DataFrame:
     """``build_facts`` with the reviews of hot items spread over many join tasks.
 
-    Review counts per item are pre-aggregated; an item above ``hot_share`` of all
-    reviews gets ``ceil(count / rows_per_task)`` buckets. Its reviews are dealt
-    round-robin into the buckets and its product rows are copied once per bucket,
-    so no task joins more than about ``rows_per_task`` reviews of one item, even
-    when all of them are identical copies. Other items take the ordinary join.
+    Review counts per item are pre-aggregated, and an item gets as many buckets as it holds
+    shares of ``hot_share``: one, unless it is hot. Reviews are dealt round-robin into their
+    item's buckets and product rows are copied once per bucket, so no bucket holds more than
+    about ``hot_share`` of all reviews, even when all of them are identical copies.
     """
     r = reviews.select(
         "item_id", "reviewer_id", "reviewer_name", "helpful", "rating", "summary", "review_date", "category"
     )
     p = products.select("item_id", "title", "price", "brand", "categories")
     counts = r.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.select(F.sum("_n")).scalar()
-    hot = F.broadcast(
-        counts.where(F.col("_n") > total * F.lit(hot_share)).select(
-            "item_id", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_buckets")
-        )
-    )
+    shares = F.ceil(F.col("_n") / (counts.select(F.sum("_n")).scalar() * F.lit(hot_share))).cast("int")
+    hot = F.broadcast(counts.select("item_id", shares.alias("_buckets")).where(F.col("_buckets") > 1))
+    buckets = F.coalesce("_buckets", F.lit(1))
     # The bucket comes from the row's position, which a re-run over the same input reproduces.
-    hot_reviews = r.join(hot, "item_id").withColumn(
-        "_bucket", F.pmod(F.monotonically_increasing_id(), F.col("_buckets").cast("bigint")).cast("int")
-    )
-    hot_products = p.join(hot, "item_id").withColumn(
-        "_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    )
-    spread = hot_reviews.join(hot_products.drop("_buckets"), ["item_id", "_bucket"])
-    rest = r.join(hot, "item_id", "left_anti").join(p, "item_id")
-    return spread.select(*schemas.FACT_COLUMNS).unionByName(rest.select(*schemas.FACT_COLUMNS))
+    dealt = F.pmod(F.monotonically_increasing_id(), buckets.cast("bigint")).cast("int")
+    r = r.join(hot, "item_id", "left").withColumn("_bucket", dealt).drop("_buckets")
+    p = p.join(hot, "item_id", "left").withColumn("_bucket", F.explode(F.sequence(F.lit(0), buckets - 1))).drop("_buckets")
+    return r.join(p, ["item_id", "_bucket"]).select(*schemas.FACT_COLUMNS)
 
 
 def facts_from_lines(review_lines: DataFrame, product_lines: DataFrame, start=None, end=None) -> DataFrame:

@@ -84,6 +84,15 @@ def predict(model: FactorModel, indexed: DataFrame) -> DataFrame:
     )
 
 
+def predicted_ratings(ratings: DataFrame) -> DataFrame:
+    """Fit factors to rating rows and predict every rated (reviewer, item) pair; no row without ratings."""
+    checkpoint_root(ratings.sparkSession)
+    indexed = with_ids(rating_matrix(ratings))[0].checkpoint()
+    if indexed.isEmpty():
+        return indexed.select("reviewer_id", "item_id", "rating", F.lit(0.0).alias("prediction"))
+    return predict(fit_factors(indexed), indexed)
+
+
 def recommend(model: FactorModel, reviewers: DataFrame, users: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-predicted items for each of the given reviewers, with their predicted rating.
 

@@ -104,7 +104,10 @@ def fake_reviewer_scores(facts: DataFrame) -> DataFrame:
 
     The feature table (one row per reviewer) is checkpointed to the shared
     checkpoint folder, so fitting and scoring read it instead of recomputing it.
+    Without facts there is nothing to fit, and no row is returned.
     """
     checkpoint_root(facts.sparkSession)
     feats = reviewer_features(facts).checkpoint()
+    if feats.isEmpty():
+        return feats.select("reviewer_id", "reviews", "pct_five", "prefix_repeat", "avg_gap_days", "flagged", F.lit(0.0).alias("score"))
     return score_reviewers(feats, train_classifier(feats))

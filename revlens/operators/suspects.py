@@ -123,31 +123,22 @@ def _review_days(history: DataFrame) -> DataFrame:
     return per_day.withColumn("_prev_day", F.lag("review_date").over(w))
 
 
-# Reviews of one reviewer on one day beyond which the rows of that day are
-# regenerated in chunks spread over many tasks instead of in one task.
+# Reviews of one reviewer on one day that are regenerated in one piece.
 ROWS_PER_CHUNK = 1_000_000
 
 
 def _copies_of_days(days: DataFrame, rows_per_chunk: int) -> DataFrame:
     """One row per review again, numbered 1..copies within its (reviewer, day).
 
-    Ordinary days expand in place. Days with more than ``rows_per_chunk`` reviews
-    are cut into chunks that a shuffle of the small chunk rows spreads over tasks
-    before each chunk expands, so a hot reviewer-day never lands in one task.
+    Days are cut into chunks, and a shuffle of the small chunk rows spreads these over tasks
+    before each expands, so a hot reviewer-day never lands in one task.
     """
     cols = ["reviewer_id", "review_date", "_prev_day"]
-    small = days.where(F.col("_copies") <= rows_per_chunk).select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")
-    )
-    chunks = days.where(F.col("_copies") > rows_per_chunk).select(
-        *cols, "_copies", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / rows_per_chunk))).alias("_chunk")
-    )
+    chunk = F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / rows_per_chunk))).alias("_chunk")
+    chunks = days.select(*cols, "_copies", chunk).repartition("reviewer_id", "review_date", "_chunk")
     first = F.col("_chunk") * rows_per_chunk + 1
     last = F.least(F.col("_copies"), (F.col("_chunk") + 1) * rows_per_chunk)
-    big = chunks.repartition("reviewer_id", "review_date", "_chunk").select(
-        *cols, F.explode(F.sequence(first, last)).alias("_copy")
-    )
-    return small.unionByName(big)
+    return chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
 
 
 def review_intervals(history: DataFrame, rows_per_chunk: int = ROWS_PER_CHUNK) -> DataFrame:

@@ -615,9 +615,4 @@ def rating_matrix_factorization(spark: SparkSession, root: str) -> DataFrame:
     """Every rated (reviewer, item) pair with the rating the fitted factors predict."""
     from revlens.operators import recommend
 
-    from revlens.plans.workspace import checkpoint_root
-
-    checkpoint_root(spark)
-    matrix = recommend.rating_matrix(ingest.ratings_from_lines(tables.review_ratings(spark, root)))
-    indexed = recommend.with_ids(matrix)[0].checkpoint()
-    return recommend.predict(recommend.fit_factors(indexed), indexed)
+    return recommend.predicted_ratings(ingest.ratings_from_lines(tables.review_ratings(spark, root)))

@@ -304,5 +304,15 @@ def test_spread_join_equals_plain_join_for_hot_items(spark, sf001):
 
     plain = Counter(map(tuple, ingest.build_facts(reviews, products).collect()))
     # Tiny buckets force many buckets for the hot item and for repeated lines.
-    spread = ingest.build_facts_spread(reviews, products, hot_share=0.01, rows_per_task=50)
+    spread = ingest.build_facts_spread(reviews, products, hot_share=0.002)
     assert Counter(map(tuple, spread.collect())) == plain
+
+
+def test_models_of_empty_tables_return_no_rows(spark):
+    from revlens.operators import recommend, scoring
+
+    scores = scoring.fake_reviewer_scores(facts_of(spark, []))
+    assert scores.columns[-1] == "score" and scores.count() == 0
+    ratings = spark.createDataFrame([], "reviewer_id string, item_id string, rating double")
+    predicted = recommend.predicted_ratings(ratings)
+    assert predicted.columns == ["reviewer_id", "item_id", "rating", "prediction"] and predicted.count() == 0
