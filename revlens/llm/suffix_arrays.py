@@ -126,17 +126,28 @@ def _place(text: np.ndarray, order: np.ndarray, edge: np.ndarray, before: np.nda
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each position, how much its suffix shares with the one before it in ``order``, up to ``most``.
 
-    All positions are compared at once, symbol by symbol, as long as they stay equal.
+    All positions are compared at once, as many symbols at a time as fit into a 64-bit word.
+    Where two words differ, their lowest different bit tells how many symbols are still equal.
     """
-    before = np.full(len(text), -1, np.int64)
+    size = len(text)
+    shared = np.zeros(size, np.int64)
+    if size < 2:
+        return shared
+    bits = max(int(text.max()).bit_length(), 1)
+    per_word = 63 // bits
+    padded = np.append(text.astype(np.int64), np.zeros(most + per_word, np.int64))
+    words = padded[: size + most].copy()
+    for i in range(1, per_word):
+        words |= padded[i : i + size + most] << (i * bits)
+    before = np.full(size, size, np.int64)
     before[order[1:]] = order[:-1]
-    shared = np.zeros(len(text), np.int64)
-    padded = np.concatenate([text.astype(np.int64), np.full(most + 1, -1)])
-    at = np.flatnonzero(before >= 0)
-    for step in range(most):
-        at = at[padded[at + step] == padded[before[at] + step]]
-        at = at[(at + step < len(text)) & (before[at] + step < len(text))]
-        if not len(at):
-            break
-        shared[at] = step + 1
-    return shared
+    at = np.flatnonzero(before < size)
+    other = before[at]
+    for step in range(0, most, per_word):
+        differ = words[at + step] ^ words[other + step]
+        ended = differ != 0
+        lowest = np.frexp((differ[ended] & -differ[ended]).astype(np.float64))[1] - 1
+        shared[at[ended]] = step + lowest // bits
+        at, other = at[~ended], other[~ended]
+    shared[at] = most
+    return np.minimum(np.minimum(shared, most), size - np.maximum(np.arange(size), before))

@@ -3,9 +3,10 @@
 Every string of ``length`` bytes belongs to an anchor, the gram of the smallest hash in it.
 Equal strings have equal anchors at the same place, so strings can be compared anchor by
 anchor. The strings of one anchor occurrence follow each other and form a passage.
-Passages that repeat as a whole are settled by their hashes. Only anchors that stand in
-different passages need their bytes compared: these passages are dealt out by anchor, and
-every shard sorts the suffixes of its passages and finds equal strings by common prefixes.
+Passages that repeat as a whole are settled by their hashes. Others can only share strings
+if their anchors have the same surroundings, at least on one side. Such parts of passages
+are dealt out by anchor and surroundings, and every shard sorts the suffixes of its parts
+and finds equal strings by common prefixes.
 """
 
 from __future__ import annotations
@@ -41,19 +42,19 @@ def repeated_spans(documents: DataFrame, length: int = 100, gram: int = 24) -> D
     texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "row", "start", "n", "anchor", "passage"]
+        names = ["doc_id", "row", "start", "n", "n_early", "anchor", "passage", "sides"]
         for batch in batches:
             found = []
             for block in blocks(batch.column("text")):
-                owner, start, n, anchor, passage = _passages(block, length, gram)
+                owner, *columns = _passages(block, length, gram)
                 rows = batch.slice(block.first, block.n_docs).select(["doc_id", "row"]).take(pa.array(owner))
-                columns = [pa.array(x.view(np.int64)) for x in (start, n, anchor, passage)]
+                columns = [pa.array(x.view(np.int64)) for x in columns]
                 found.append(pa.record_batch([*rows.columns, *columns], names=names))
             if found:
                 yield from _settle_repeats(pa.Table.from_batches(found))
 
     place = "doc_id long, row long, start long, n long"
-    passages = texts.mapInArrow(find_passages, f"{place}, anchor long, passage long, known boolean")
+    passages = texts.mapInArrow(find_passages, f"{place}, n_early long, anchor long, passage long, sides long, known boolean")
     same_anchor = Window.partitionBy("anchor")
     in_order = same_anchor.orderBy("passage", "doc_id", "row", "start")
     before = F.lag(F.struct("passage", "doc_id", "row", "start")).over(in_order)
@@ -63,7 +64,7 @@ def repeated_spans(documents: DataFrame, length: int = 100, gram: int = 24) -> D
     repeated = F.col("known") | F.coalesce(F.col("before.passage") == F.col("passage"), F.lit(False))
     passages = passages.where(~F.coalesce(again, F.lit(False)))  # an identical row has the same passages
     passages = passages.withColumn("repeated", repeated).where("repeated or first <> last")
-    passages = tables.store(passages.select("doc_id", "row", "start", "n", "anchor", "repeated"))
+    passages = tables.store(_shared_parts(passages))
 
     open_passages = passages.where("not repeated").groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("passages"))
     contents = texts.dropDuplicates(["row"]).join(open_passages.hint("merge"), "row").mapInArrow(
@@ -80,12 +81,35 @@ def repeated_spans(documents: DataFrame, length: int = 100, gram: int = 24) -> D
     )
 
 
+def _shared_parts(passages: DataFrame) -> DataFrame:
+    """Repeated passages, and of all others the parts whose surroundings another passage shares.
+
+    Equal strings hold their anchor at the same place, so they lie in the same part, and what
+    surrounds the anchor there is equal too.
+    """
+    part = lambda start, n, side: F.struct(start.alias("start"), n.alias("n"), side.cast("long").alias("side"))
+    start, n, early = F.col("start"), F.col("n"), F.col("n_early")
+    sides = F.array(part(start, early, F.shiftright("sides", 32)), part(start + early, n - early, F.col("sides").bitwiseAND(0xFFFFFFFF)))
+    parts = F.when(F.col("repeated"), F.array(part(start, n, F.lit(None)))).otherwise(F.filter(sides, lambda x: x["n"] > 0))
+    parts = passages.select("doc_id", "row", "anchor", "passage", "repeated", F.inline(parts))
+    alike = Window.partitionBy("anchor", "side")
+    parts = parts.withColumn("first", F.min("passage").over(alike)).withColumn("last", F.max("passage").over(alike))
+    return parts.where("repeated or first <> last").select(
+        "doc_id", "row", "start", "n", F.xxhash64("anchor", "side").alias("anchor"), "repeated"
+    )
+
+
 def _passages(block: Block, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Document, start, number of strings, anchor and content hash of each passage of a block."""
+    """Passages of a block: document, start, number of strings, how many of these begin early, hashes.
+
+    Strings that begin early hold at least half of their other bytes before the anchor. The
+    hashes are those of the anchor, of the content, and of the anchor with the bytes that all
+    early strings hold before it and all others after it (32 bits each).
+    """
     data, offsets = block.data, block.offsets
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return none, none, none, none, none
+        return (none,) * 7
     sums = prefix_sums(data)
     places = np.arange(len(data) - gram + 1)
     grams = span_hash(sums, places, places + gram)
@@ -99,14 +123,19 @@ def _passages(block: Block, length: int, gram: int) -> tuple[np.ndarray, ...]:
     doc = np.repeat(np.arange(block.n_docs), np.diff(offsets))[: len(at)]
     whole = np.flatnonzero(np.arange(len(at)) + length <= offsets[doc + 1])
     if not len(whole):
-        return none, none, none, none, none
+        return (none,) * 7
     at, doc = at[whole], doc[whole]
     fresh = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (doc[1:] != doc[:-1])))
     n = np.diff(np.append(fresh, len(whole)))
     start, at, doc = whole[fresh], at[fresh], doc[fresh]
     content = span_hash(sums, start, start + n - 1 + length)
     passage = mix(content + (at - start).astype(np.uint64))
-    return doc, start - offsets[doc], n, grams[at], passage
+    half = (length - gram + 1) // 2
+    early = np.clip(at - half - start + 1, 0, n)
+    before = span_hash(sums, np.where(early > 0, at - half, at), at + gram)
+    after = span_hash(sums, at, np.where(early < n, at + length - half + 1, at + gram))
+    sides = (mix(before) & np.uint64(0xFFFFFFFF00000000)) | (mix(after) >> np.uint64(32))
+    return doc, start - offsets[doc], n, early, grams[at], passage, sides
 
 
 def _settle_repeats(passages: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,13 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from revlens.llm.decontamination import contamination
 from revlens.llm.near_duplicates import _pairs_apart, near_duplicates
 from revlens.llm.storage import RunTables
+from revlens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from revlens.llm.suffix_dedup import repeated_spans
 
 SCHEMA = "doc_id long, text string, kept string, row int"
@@ -120,6 +122,34 @@ def test_a_prompt_of_many_items_repeated_in_one_document(spark):
     assert (found[4].n_hit, found[4].spans) == (0, [])
 
 
+def test_passages_that_share_a_phrase_only_are_not_compared(spark, monkeypatch):
+    stored = []
+    store = RunTables.store
+    monkeypatch.setattr(RunTables, "store", lambda tables, rows: stored.append(store(tables, rows)) or stored[-1])
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    phrase, passage = word(40), word(90)
+    rows = [(i, word(150) + phrase + word(150)) for i in range(200)]
+    found = repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == dict(rows)
+    assert stored[0].count() == 0
+    rows += [(200 + i, f"{word(50)}{i}{passage}{phrase}{i}{word(50)}") for i in range(2)]
+    found = repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).where("size(spans) > 0").collect()
+    assert [(r.doc_id, [tuple(s) for s in r.spans]) for r in found] == [(201, [(51, 181)])]
+
+
+def test_common_prefixes_equal_brute_force():
+    rng = np.random.default_rng(3)
+    for most in range(1, 25):
+        text = rng.integers(0, rng.choice([1, 2, 3, 257]), 80)
+        order = suffix_array(text, most)
+        want = [0] * len(text)
+        for a, b in itertools.pairwise(order.tolist()):
+            equal = (x == y for x, y in zip(text[a:], text[b:], strict=False))
+            want[b] = min(most, sum(1 for _ in itertools.takewhile(bool, equal)))
+        assert permuted_common_prefixes(text, order, most).tolist() == want
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, repeated_spans, lambda d: contamination(d, d.selectExpr("doc_id item_id", "text"))])
 def test_empty_tables_missing_ids_and_repeated_rows(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
