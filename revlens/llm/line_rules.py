@@ -24,7 +24,8 @@ def line_rules(
     its words stand in other lines.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, n_boilerplate (words in such lines) and kept, one row per input row.
+    base_failed, n_boilerplate (words in such lines), left (the text without these lines)
+    and kept, one row per input row.
     Words end at ASCII blanks. ``base_failed`` holds for fewer than ``least_words`` words
     or if more than ``most_repeated`` percent of them stand in 5-word runs that the text
     holds twice or more. Null texts have no words; rows without a source share one host.
@@ -35,29 +36,34 @@ def line_rules(
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("host"), text.alias("text")
     )
+    rows = rows.withColumn("content", F.xxhash64("host", "text"))
+    texts = rows.select("doc_id", "content", F.split("text", "\n").alias("lines"))
     rows = rows.withColumn("words", split_words(F.col("text"), BLANKS))
     rows = _with_repeats(rows)
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(F.translate(line, "\t\x0b\x0c\r", "    ")) != "")
-    rows = rows.withColumn("lines", lines)
+    has_word = lambda line: F.trim(F.translate(line, "\t\x0b\x0c\r", "    ")) != ""
+    rows = rows.withColumn("lines", F.filter(F.split("text", "\n"), has_word))
     symbols = F.char_length("text") - F.char_length(F.translate("text", "#*$%&|<>", ""))
     measured = rows.select(
         "doc_id",
         "host",
+        "content",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
-        F.transform("lines", _line_key).alias("lines"),
+        _line_keys(F.col("text")).alias("lines"),
     )
-    return _judged(tables.store(measured), tables, most_texts, least_left, least_words, most_repeated)
+    return _judged(texts, tables.store(measured), tables, most_texts, least_left, least_words, most_repeated)
 
 
-def _line_key(line: Column) -> Column:
-    """Hash of the normalised line and its number of words."""
-    plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), BLANKS, " "))
-    spaces = F.char_length(plain) - F.char_length(F.replace(plain, F.lit(" "), F.lit("")))
-    return F.struct((spaces + 1).cast("int").alias("n"), F.xxhash64(plain).alias("key"))
+def _line_keys(text: Column) -> Column:
+    """Number of words and hash of each normalised line; no words in blank lines."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), r"[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
+    spaces = lambda line: F.char_length(line) - F.char_length(F.replace(line, F.lit(" "), F.lit("")))
+    words = lambda line: F.when(line == "", 0).otherwise(spaces(line) + 1).cast("int")
+    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
+    return F.transform(lines, lambda line: F.struct(words(line).alias("n"), F.xxhash64(line).alias("key")))
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -80,21 +86,30 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
 
 
 def _judged(
-    measured: DataFrame, tables: RunTables, most_texts: int, least_left: float, least_words: int, most_repeated: int
+    texts: DataFrame, measured: DataFrame, tables: RunTables, most_texts: int, least_left: float, least_words: int, most_repeated: int
 ) -> DataFrame:
-    lines = measured.select("host", "doc_id", F.explode(F.array_distinct("lines")).alias("line"))
-    texts = F.count_distinct("doc_id") + F.count_if(F.col("doc_id").isNull())
-    common = lines.groupBy("host", "line").agg(texts.alias("texts")).where(F.col("texts") > most_texts)
+    lines = measured.select("host", "doc_id", F.explode(F.array_distinct("lines")).alias("line")).where("line.n > 0")
+    documents = F.count_distinct("doc_id") + F.count_if(F.col("doc_id").isNull())
+    common = lines.groupBy("host", "line").agg(documents.alias("texts")).where(F.col("texts") > most_texts)
     common = tables.store(common.select(F.xxhash64("host", "line").alias("common")))
 
-    rows = measured.withColumn("content", F.xxhash64("host", "lines"))
-    found = rows.select("host", "content", "lines").dropDuplicates(["content"])
-    found = found.select("host", "content", F.explode("lines").alias("line"))
-    found = found.join(common, F.xxhash64("host", "line") == common.common).groupBy("content").agg(F.sum("line.n").alias("n"))
-    rows = rows.join(found, "content", "left").withColumn("n_boilerplate", F.coalesce("n", F.lit(0)).cast("long"))
+    found = measured.select("host", "content", "lines").dropDuplicates(["content"])
+    found = found.select("host", "content", F.posexplode("lines").alias("place", "line")).where("line.n > 0")
+    found = found.join(common, F.xxhash64("host", "line") == common.common).groupBy("content")
+    found = found.agg(F.sum("line.n").alias("n"), F.array_sort(F.collect_set("place")).alias("places"))
+    measures = measured.drop("doc_id", "host", "lines").dropDuplicates(["content"]).join(found, "content", "left")
+    rows = texts.join(measures, "content").withColumn("n_boilerplate", F.coalesce("n", F.lit(0)).cast("long"))
     failed = (F.col("n_words") < least_words) | (F.col("n_repeat_words") * 100 > F.col("n_words") * most_repeated)
     depleted = F.col("n_words") - F.col("n_boilerplate") < F.col("n_words") * least_left
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), "n_boilerplate", (~failed & ~depleted).alias("kept"),
+        failed.alias("base_failed"), "n_boilerplate", _without("lines", "places").alias("left"), (~failed & ~depleted).alias("kept"),
     )
+
+
+def _without(lines: str, places: str) -> Column:
+    """The text of all lines but those at the given places, which are sorted; null for none."""
+    starts = F.concat(F.array(F.lit(0)), F.transform(places, lambda place: place + 1))
+    ends = F.concat(F.col(places), F.array(F.size(lines)))
+    others = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+    return F.array_join(F.coalesce(others, F.col(lines)), "\n")

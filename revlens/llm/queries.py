@@ -84,8 +84,9 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_checked_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Word, symbol and repetition counts of each document and whether it passes all rules."""
-    return line_rules.line_rules(_table(spark, root, "documents"))
+    """Word, symbol and repetition counts of each document, whether it passes all rules and a digest of what is left."""
+    checked = line_rules.line_rules(_table(spark, root, "documents"))
+    return checked.withColumn("left_sha256", F.sha2("left", 256)).drop("left")
 
 
 #: Verdicts for whole domains and sections; they also label the URLs that the trees learn from.

@@ -50,6 +50,14 @@ def test_pages_of_shared_lines_are_rejected_whatever_else_they_hold(spark):
     assert len(found) == len(rows) and kept == {*range(200, 220), 300}
 
 
+def test_boilerplate_lines_are_stripped_and_all_others_stay(spark):
+    own = [f"first line {chr(97 + i)}\n\n  second line {chr(97 + i)} \n" for i in range(25)]
+    rows = [(i, f"Menu {i}\n{t}MENU  7\n\tAll rights\n", "host", "") for i, t in enumerate(own)]
+    rows += [(3, rows[3][1], "host", ""), (50, rows[0][1], "other", ""), (51, None, "host", ""), (52, "Menu 1", "host", ""), (53, "\n", None, "")]
+    found = sorted((r.doc_id, r.left) for r in line_rules(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert found == sorted([*enumerate(own), (3, own[3]), (50, rows[0][1]), (51, ""), (52, ""), (53, "\n")])
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(1, 60), rng.choice(["a", "a", "a", "b", None, "c"]), "") for i in range(4000)]
